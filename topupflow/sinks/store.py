@@ -96,6 +96,15 @@ class KeyedStore:
         folder = self._files.read_text(COMMITS, f"{version:020d}")
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
 
+    def read_all(self) -> DataFrame:
+        """Rows of every committed version together, for append-only tables
+        where each version holds one batch's rows."""
+        folders = [f"{self.path}/{self._files.read_text(COMMITS, f'{v:020d}')}"
+                   for v in self.versions()]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
     def write(self, rows: DataFrame, version: int) -> bool:
         """Write ``rows`` as ``version`` unless that version is committed already."""
         if self.is_committed(version):

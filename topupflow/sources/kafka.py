@@ -106,7 +106,7 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str,
 def read_landed_stream(spark: SparkSession, path: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay a landed topic folder (Parquet in the envelope schema) as a stream."""
-    reader = spark.readStream.schema(KAFKA_ENVELOPE_SCHEMA)
+    reader = spark.readStream.schema(KAFKA_ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return as_source_rows(reader.parquet(path))
