@@ -75,3 +75,95 @@ class TopupData:
     def line_events(self) -> DataFrame:
         """Events built from archived log lines."""
         return file_events(self.lines(), self.dimension, dimension_rows=self.dimension_rows)
+
+
+# DuckDB SQL over the same tables, stating independently of Spark what the
+# events are: the landed records once each, their payload decoded, every
+# top-level key's last value, defaults, fee and time checks, and the province
+# lookup. Queries below append a final SELECT to these common expressions.
+# (Payload bytes that are not UTF-8 only ever change message text, which no
+# query using these expressions outputs.)
+EVENTS_CTES_SQL = r"""
+WITH
+records AS (
+    SELECT DISTINCT topic, "partition", "offset",
+           make_timestamp(epoch_us("timestamp")) AS arrival_ts, value
+    FROM topup_log
+),
+texts AS (
+    SELECT topic, "partition", "offset", arrival_ts,
+           CASE WHEN value IS NULL THEN NULL ELSE decode(value, 'replace') END AS body
+    FROM records
+),
+objects AS (
+    SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_object
+    FROM texts
+),
+entries AS (
+    SELECT o.topic, o."partition", o."offset", j.key, arg_max(j.value, j.id) AS v
+    FROM objects o, json_each(CASE WHEN o.is_object THEN o.body ELSE '{}' END) j
+    GROUP BY ALL
+),
+parsed AS (
+    SELECT o.topic, o."partition", o."offset", o.arrival_ts, NOT o.is_object AS bad_json,
+           max(CASE WHEN e.key = 'serviceName' THEN e.v ->> '$' END) AS serviceName,
+           max(CASE WHEN e.key = 'chargefee' THEN e.v ->> '$' END) AS chargefee,
+           max(CASE WHEN e.key = 'provinceCode' THEN e.v ->> '$' END) AS provinceCode,
+           max(CASE WHEN e.key = 'gateway_id' THEN e.v ->> '$' END) AS gateway_id,
+           max(CASE WHEN e.key = 'startReqTime' THEN e.v ->> '$' END) AS startReqTime,
+           max(CASE WHEN e.key = 'endReqTime' THEN e.v ->> '$' END) AS endReqTime,
+           max(CASE WHEN e.key = 'bussinessRst' THEN e.v ->> '$' END) AS bussinessRst,
+           max(CASE WHEN e.key = 'retMsg' THEN e.v ->> '$' END) AS retMsg
+    FROM objects o LEFT JOIN entries e USING (topic, "partition", "offset")
+    GROUP BY o.topic, o."partition", o."offset", o.arrival_ts, o.is_object
+),
+checked AS (
+    SELECT *,
+           CASE WHEN chargefee IS NULL THEN 0::BIGINT
+                WHEN regexp_full_match(chargefee, ' *[+-]?[0-9]+ *')
+                THEN TRY_CAST(trim(chargefee) AS BIGINT) END AS fee,
+           CASE WHEN startReqTime IS NULL THEN 0::BIGINT
+                WHEN regexp_full_match(startReqTime, '[0-9]{17}')
+                THEN epoch_ms(try_strptime(startReqTime || '+0800', '%Y%m%d%H%M%S%g%z')) END AS start_ms,
+           CASE WHEN endReqTime IS NULL THEN 0::BIGINT
+                WHEN regexp_full_match(endReqTime, '[0-9]{17}')
+                THEN epoch_ms(try_strptime(endReqTime || '+0800', '%Y%m%d%H%M%S%g%z')) END AS end_ms
+    FROM parsed
+),
+dim AS (
+    SELECT t[1] AS province_code, arg_max(t[2], line_no) AS province
+    FROM (SELECT line_no, string_split(value, ' ') AS t FROM province_lines
+          WHERE value IS NOT NULL)
+    WHERE len(t) >= 2
+    GROUP BY 1
+),
+events AS (
+    SELECT c.topic, c."partition", c."offset", c.arrival_ts,
+           coalesce(c.serviceName, '') AS service_name,
+           c.fee AS fee_fen,
+           coalesce(c.provinceCode, '') AS province_code,
+           coalesce(d.province, '未知省份') AS province,
+           coalesce(c.gateway_id, '') AS gateway_id,
+           c.end_ms - c.start_ms AS duration_ms,
+           CASE WHEN c.startReqTime IS NULL THEN '08' ELSE substr(c.startReqTime, 9, 2) END AS hour,
+           coalesce(c.bussinessRst, '') AS result_code,
+           coalesce(c.retMsg, '') AS result_msg,
+           CASE WHEN c.bad_json THEN 'bad_json'
+                WHEN c.chargefee IS NOT NULL AND c.fee IS NULL THEN 'bad_fee'
+                WHEN (c.startReqTime IS NOT NULL AND c.start_ms IS NULL)
+                  OR (c.endReqTime IS NOT NULL AND c.end_ms IS NULL) THEN 'bad_time'
+           END AS reject_reason
+    FROM checked c LEFT JOIN dim d ON coalesce(c.provinceCode, '') = d.province_code
+),
+classified AS (
+    SELECT *,
+           reject_reason IS NULL AND service_name = 'payNotifyReq' AND result_code = '0000' AS is_order,
+           reject_reason IS NULL AND service_name = 'sendRechargeReq' AND result_msg = '成功' AS is_recharge
+    FROM events
+),
+as_of AS (
+    SELECT (epoch_us(max("timestamp")) // 6000000 + 1) * 6000000 AS tick,
+           (epoch_us(min("timestamp")) // 6000000 + 1) * 6000000 AS first_tick
+    FROM topup_log
+)
+"""

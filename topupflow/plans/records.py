@@ -9,7 +9,7 @@ from topupflow.functions.expressions import request_hour as hour_of
 from topupflow.functions.fields import DEFAULT_TOPIC, RECHARGE_SERVICE
 from topupflow.operators import parse, joins
 from topupflow.operators.normalize import request_duration as duration_of
-from topupflow.plans.data import TopupData
+from topupflow.plans.data import EVENTS_CTES_SQL, TopupData
 from topupflow.sources import kafka, ledger, tables
 from topupflow.sources.dimension import province_dimension as build_dimension
 
@@ -112,3 +112,63 @@ def distinct_result_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct service name, NULL included."""
     return _distinct_field(spark, data_dir, "serviceName", "service_name")
+
+
+# DuckDB SQL for the record-level jobs, over ``EVENTS_CTES_SQL`` where the
+# payload is parsed.
+REQUEST_DURATION_SQL = EVENTS_CTES_SQL + """
+SELECT topic, "partition", "offset", end_ms - start_ms AS duration_ms FROM checked
+"""
+
+REQUEST_HOUR_SQL = EVENTS_CTES_SQL + """
+SELECT topic, "partition", "offset",
+       CASE WHEN startReqTime IS NULL THEN '08' ELSE substr(startReqTime, 9, 2) END AS hour
+FROM parsed
+"""
+
+ENRICH_PROVINCE_SQL = EVENTS_CTES_SQL + """
+SELECT topic, "partition", "offset", province_code, province FROM events
+"""
+
+REJECT_QUARANTINE_SQL = EVENTS_CTES_SQL + """
+SELECT e.topic, e."partition", e."offset", e.arrival_ts, e.reject_reason, r.value
+FROM events e JOIN records r USING (topic, "partition", "offset")
+WHERE e.reject_reason IS NOT NULL
+"""
+
+PROVINCE_DIMENSION_SQL = """
+SELECT t[1] AS province_code, arg_max(t[2], line_no) AS province
+FROM (SELECT line_no, string_split(value, ' ') AS t FROM province_lines WHERE value IS NOT NULL)
+WHERE len(t) >= 2
+GROUP BY 1
+"""
+
+RESUME_OFFSETS_SQL = """
+SELECT topic, "partition", max(rang_hi)::BIGINT AS next_offset FROM offset_ledger
+WHERE topic = 'mobile_topup_log' AND "partition" IS NOT NULL AND rang_hi IS NOT NULL
+GROUP BY topic, "partition"
+"""
+
+KAFKA_LOG_SOURCE_SQL = """
+WITH starts AS (
+    SELECT "partition", max(rang_hi) AS next_offset FROM offset_ledger
+    WHERE topic = 'mobile_topup_log' AND "partition" IS NOT NULL AND rang_hi IS NOT NULL
+    GROUP BY "partition"
+)
+SELECT DISTINCT t.key, t.value, t.topic, t."partition", t."offset",
+       make_timestamp(epoch_us(t."timestamp")) AS arrival_ts
+FROM topup_log t LEFT JOIN starts s ON t."partition" = s."partition"
+WHERE t.topic = 'mobile_topup_log' AND (s.next_offset IS NULL OR t."offset" >= s.next_offset)
+"""
+
+DISTINCT_RESULT_CODES_SQL = EVENTS_CTES_SQL + """
+SELECT DISTINCT bussinessRst AS result_code FROM parsed
+"""
+
+DISTINCT_RECHARGE_CODES_SQL = EVENTS_CTES_SQL + """
+SELECT DISTINCT bussinessRst AS result_code FROM parsed WHERE serviceName = 'sendRechargeReq'
+"""
+
+DISTINCT_SERVICES_SQL = EVENTS_CTES_SQL + """
+SELECT DISTINCT serviceName AS service_name FROM parsed
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topupflow.operators import reports, windows
-from topupflow.plans.data import TopupData
+from topupflow.plans.data import EVENTS_CTES_SQL, TopupData
 from topupflow.session import new_work_dir
 from topupflow.sinks import serving
 from topupflow.sinks.store import KeyedStore
@@ -124,3 +124,95 @@ def batch_reports(spark: SparkSession, data_dir: str, stores_root: str | None =
         overview_set=serving.overview_updates(overview),
         failed=stores.failed.read(version), top=stores.top.read(version),
         hourly=stores.hourly.read(version), last_minute=stores.last_minute.read(version))
+
+
+# DuckDB SQL: the five reports over ``EVENTS_CTES_SQL``, then the stores after
+# a write (snapshots replace a keyed store; the overview sets its keys).
+FIVE_REPORTS_CTES_SQL = EVENTS_CTES_SQL + """,
+overview AS (
+    SELECT count_if(is_order) AS order_count,
+           coalesce(sum(CASE WHEN is_order THEN fee_fen END), 0) AS order_amount_fen,
+           count_if(is_recharge) AS recharge_count
+    FROM classified
+),
+overview_set AS (
+    SELECT '充值订单量' AS key, order_count::VARCHAR AS value FROM overview WHERE order_count > 0
+    UNION ALL
+    SELECT '充值金额', order_amount_fen::VARCHAR FROM overview WHERE order_count > 0
+    UNION ALL
+    SELECT '充值成功数', recharge_count::VARCHAR FROM overview WHERE recharge_count > 0
+),
+province_counts AS (
+    SELECT province, count_if(is_order) AS orders, count_if(is_recharge) AS recharges
+    FROM classified GROUP BY province
+),
+top AS (
+    SELECT province, orders AS order_count, (20 * recharges + orders) // (2 * orders) AS tenths
+    FROM (SELECT * FROM province_counts WHERE orders > 0
+          ORDER BY orders DESC, province ASC LIMIT 10)
+    WHERE recharges > 0
+),
+hourly AS (
+    SELECT hour, sum(fee_fen) AS amount_fen, count(*) AS recharge_count
+    FROM classified WHERE is_recharge GROUP BY hour
+),
+windowed AS (
+    SELECT c.*, epoch_us(c.arrival_ts) AS us, a.tick FROM classified c, as_of a
+),
+failed AS (
+    SELECT province, count_if(is_order) - count_if(is_recharge) AS failed_count FROM windowed
+    WHERE us >= tick - 3600000000 AND us < tick GROUP BY province
+    HAVING count_if(is_order) > 0 AND count_if(is_recharge) > 0
+),
+last_minute AS (
+    SELECT province, sum(fee_fen) AS amount_fen, count(*) AS recharge_count FROM windowed
+    WHERE is_recharge AND us >= tick - 60000000 AND us < tick GROUP BY province
+),
+report_rows AS (
+    SELECT 'overview' AS report, key, 'value' AS metric, value FROM overview_set
+    UNION ALL
+    SELECT 'failed', province, 'payfailed', failed_count::VARCHAR FROM failed
+    UNION ALL
+    SELECT 'top', province, 'total_pay', order_count::VARCHAR FROM top
+    UNION ALL
+    SELECT 'top', province, 'success_rate', (tenths // 10)::VARCHAR || '.' || (tenths % 10)::VARCHAR
+    FROM top
+    UNION ALL
+    SELECT 'hourly', hour, 'total_pay', amount_fen::VARCHAR FROM hourly
+    UNION ALL
+    SELECT 'hourly', hour, 'total_fee', recharge_count::VARCHAR FROM hourly
+    UNION ALL
+    SELECT 'last_minute', province, 'total_pay', amount_fen::VARCHAR FROM last_minute
+    UNION ALL
+    SELECT 'last_minute', province, 'total_fee', recharge_count::VARCHAR FROM last_minute
+)
+"""
+
+PUBLISH_OVERVIEW_SQL = FIVE_REPORTS_CTES_SQL + """
+SELECT key, value FROM overview_set
+UNION ALL
+SELECT key, value FROM overview_kv WHERE key NOT IN (SELECT key FROM overview_set)
+"""
+
+UPSERT_FAILED_SQL = FIVE_REPORTS_CTES_SQL + """
+SELECT province, failed_count::BIGINT AS payfailed FROM failed
+"""
+
+UPSERT_TOP_PROVINCES_SQL = FIVE_REPORTS_CTES_SQL + """
+SELECT province, order_count::BIGINT AS total_pay,
+       (tenths // 10)::VARCHAR || '.' || (tenths % 10)::VARCHAR AS success_rate
+FROM top
+"""
+
+UPSERT_HOURLY_PROFILE_SQL = FIVE_REPORTS_CTES_SQL + """
+SELECT hour, amount_fen::BIGINT AS total_pay, recharge_count::BIGINT AS total_fee FROM hourly
+"""
+
+UPSERT_LAST_MINUTE_SQL = FIVE_REPORTS_CTES_SQL + """
+SELECT province, amount_fen::BIGINT AS total_pay, recharge_count::BIGINT AS total_fee
+FROM last_minute
+"""
+
+BATCH_REPORTS_SQL = FIVE_REPORTS_CTES_SQL + """
+SELECT report, key, metric, value FROM report_rows
+"""

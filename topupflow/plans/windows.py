@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topupflow.functions.fields import LAST_HOUR_SECONDS, LAST_MINUTE_SECONDS
 from topupflow.operators import windows
-from topupflow.plans.data import TopupData
+from topupflow.plans.data import EVENTS_CTES_SQL, TopupData
 
 
 def _window_events(data: TopupData, as_of: int | None, seconds: int):
@@ -61,3 +61,66 @@ def failed_by_province_backfill(spark: SparkSession, data_dir: str) -> DataFrame
 def recharges_last_minute_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-minute recharge amount and count per province at every 6-second tick."""
     return _backfill(spark, data_dir, windows.recharges_last_minute_backfill)
+
+
+# DuckDB SQL: trailing windows at the default tick, and at every tick by
+# brute force (each tick joined with the panes inside its window).
+_WINDOW_COUNTS_SQL = EVENTS_CTES_SQL + """,
+win AS (
+    SELECT c.*, epoch_us(c.arrival_ts) AS us, a.tick FROM classified c, as_of a
+)
+"""
+
+ORDERS_LAST_HOUR_SQL = _WINDOW_COUNTS_SQL + """
+SELECT province, count(*)::BIGINT AS order_count FROM win
+WHERE is_order AND us >= tick - 3600000000 AND us < tick GROUP BY province
+"""
+
+RECHARGES_LAST_HOUR_SQL = _WINDOW_COUNTS_SQL + """
+SELECT province, count(*)::BIGINT AS recharge_count FROM win
+WHERE is_recharge AND us >= tick - 3600000000 AND us < tick GROUP BY province
+"""
+
+FAILED_BY_PROVINCE_SQL = _WINDOW_COUNTS_SQL + """
+SELECT province, (count_if(is_order) - count_if(is_recharge))::BIGINT AS failed_count FROM win
+WHERE us >= tick - 3600000000 AND us < tick GROUP BY province
+HAVING count_if(is_order) > 0 AND count_if(is_recharge) > 0
+"""
+
+RECHARGES_LAST_MINUTE_SQL = _WINDOW_COUNTS_SQL + """
+SELECT province, sum(fee_fen)::BIGINT AS amount_fen, count(*)::BIGINT AS recharge_count FROM win
+WHERE is_recharge AND us >= tick - 60000000 AND us < tick GROUP BY province
+"""
+
+PROVINCE_PANES_SQL = EVENTS_CTES_SQL + """
+SELECT make_timestamp((epoch_us(arrival_ts) // 6000000) * 6000000) AS pane_start, province,
+       count_if(is_order)::BIGINT AS order_count, count_if(is_recharge)::BIGINT AS recharge_count,
+       coalesce(sum(CASE WHEN is_recharge THEN fee_fen END), 0)::BIGINT AS recharge_amount_fen
+FROM classified WHERE is_order OR is_recharge GROUP BY ALL
+"""
+
+_EVERY_TICK_SQL = EVENTS_CTES_SQL + """,
+panes AS (
+    SELECT epoch_us(arrival_ts) // 6000000 AS p, province,
+           count_if(is_order) AS orders, count_if(is_recharge) AS recharges,
+           coalesce(sum(CASE WHEN is_recharge THEN fee_fen END), 0) AS amount
+    FROM classified WHERE is_order OR is_recharge GROUP BY ALL
+),
+ticks AS (
+    SELECT unnest(range(first_tick // 6000000, tick // 6000000 + 1)) AS t FROM as_of
+)
+"""
+
+FAILED_BY_PROVINCE_BACKFILL_SQL = _EVERY_TICK_SQL + """
+SELECT make_timestamp(t * 6000000) AS as_of, province,
+       (sum(orders) - sum(recharges))::BIGINT AS failed_count
+FROM ticks JOIN panes ON panes.p >= ticks.t - 600 AND panes.p < ticks.t
+GROUP BY t, province HAVING sum(orders) > 0 AND sum(recharges) > 0
+"""
+
+RECHARGES_LAST_MINUTE_BACKFILL_SQL = _EVERY_TICK_SQL + """
+SELECT make_timestamp(t * 6000000) AS as_of, province, sum(amount)::BIGINT AS amount_fen,
+       sum(recharges)::BIGINT AS recharge_count
+FROM ticks JOIN panes ON panes.p >= ticks.t - 10 AND panes.p < ticks.t
+GROUP BY t, province HAVING sum(recharges) > 0
+"""
