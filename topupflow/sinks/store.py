@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from topupflow.operators.joins import lookup_join
 
 COMMITS = "_commits"
 
@@ -137,8 +136,10 @@ class KeyedStore:
             base = self.latest_version(version - 1) if base_version is None else base_version
             prior = (self.read(base) if base is not None
                      else self.spark.createDataFrame([], self.schema))
+            # Both sides are small store snapshots; adaptive execution picks
+            # a broadcast from their measured sizes.
             keys = snapshot.select(*self.key_columns)
-            kept = lookup_join(prior, keys, self.key_columns, how="left_anti")
+            kept = prior.join(keys, self.key_columns, "left_anti")
             rows = snapshot.select(*[f.name for f in self.schema.fields]).unionByName(
                 kept.select(*[f.name for f in self.schema.fields]))
         self.write(rows, version)
