@@ -37,7 +37,7 @@ class TopupData:
             raw = raw.where(F.col("timestamp") >= F.timestamp_micros(F.lit(since_micros)))
         if until_micros is not None:
             raw = raw.where(F.col("timestamp") < F.timestamp_micros(F.lit(until_micros)))
-        return as_source_rows(raw)
+        return tables.spread_for_row_work(as_source_rows(raw), ("topic", "partition", "offset"))
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -70,7 +70,7 @@ class TopupData:
 
     def lines(self) -> DataFrame:
         """Non-blank archived log lines."""
-        return log_file_scan(self.table(tables.TOPUP_LOG_FILE))
+        return log_file_scan(tables.spread_for_row_work(self.table(tables.TOPUP_LOG_FILE)))
 
     def line_events(self) -> DataFrame:
         """Events built from archived log lines."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topupflow.operators import reports, windows
 from topupflow.plans.data import EVENTS_CTES_SQL, TopupData
-from topupflow.session import new_work_dir
+from topupflow.session import new_work_dir, run_concurrently
 from topupflow.sinks import serving
 from topupflow.sinks.store import KeyedStore
 from topupflow.sources import tables
@@ -107,12 +107,15 @@ def batch_reports(spark: SparkSession, data_dir: str, stores_root: str | None =
                     data.table(tables.LAST_MINUTE_STORE))
     version = stores.failed.next_version()
     work = f"{root}/_work/v{version}"
-    totals = _written(reports.business_totals_by_province_hour(data.events()), f"{work}/totals")
     as_of = data.default_as_of or 0
-    hour_counts = _written(windows.window_counts(data.events(as_of - 3_600_000_000, as_of),
-                                                 as_of, 3600), f"{work}/last_hour")
-    minute_counts = _written(windows.window_counts(data.events(as_of - 60_000_000, as_of),
-                                                   as_of, 60), f"{work}/last_minute")
+    totals, hour_counts, minute_counts = run_concurrently([
+        lambda: _written(reports.business_totals_by_province_hour(data.events()),
+                         f"{work}/totals"),
+        lambda: _written(windows.window_counts(data.events(as_of - 3_600_000_000, as_of),
+                                               as_of, 3600), f"{work}/last_hour"),
+        lambda: _written(windows.window_counts(data.events(as_of - 60_000_000, as_of),
+                                               as_of, 60), f"{work}/last_minute"),
+    ])
     overview = reports.overview_from_totals(totals)
     stores.publish(
         version, overview=overview,

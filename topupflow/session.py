@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +73,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def run_concurrently(steps) -> list:
+    """Run independent driver-side steps at once and return their results.
+
+    Each step submits its own Spark jobs; small jobs of independent outputs
+    (store writes, small aggregates) then overlap instead of queueing.
+    """
+    steps = list(steps)
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from topupflow.functions.fields import (
     OVERVIEW_ORDER_AMOUNT_KEY, OVERVIEW_ORDER_COUNT_KEY, OVERVIEW_RECHARGE_COUNT_KEY,
 )
+from topupflow.session import run_concurrently
 from topupflow.sinks.store import KeyedStore
 
 FAILED_SCHEMA = T.StructType([T.StructField("province", T.StringType()),
@@ -100,9 +101,9 @@ class ServingStores:
     def seed(self, overview: DataFrame, failed: DataFrame, top: DataFrame,
              hourly: DataFrame, last_minute: DataFrame) -> None:
         """Load the stores' existing contents as version 0."""
-        for store, rows in ((self.overview, overview), (self.failed, failed), (self.top, top),
-                            (self.hourly, hourly), (self.last_minute, last_minute)):
-            store.seed(rows)
+        pairs = ((self.overview, overview), (self.failed, failed), (self.top, top),
+                 (self.hourly, hourly), (self.last_minute, last_minute))
+        run_concurrently([lambda s=store, r=rows: s.seed(r) for store, rows in pairs])
 
     def publish(self, version: int, overview: DataFrame | None = None,
                 failed: DataFrame | None = None, top: DataFrame | None = None,
@@ -114,16 +115,18 @@ class ServingStores:
         off); the overview sets only the keys its figures allow and keeps
         every other key.
         """
+        steps = []
         if overview is not None:
-            self.overview.merge(overview_updates(overview), version, prune=False)
-        if failed is not None:
-            self.failed.merge(failed_rows(failed), version, prune=prune)
-        if top is not None:
-            self.top.merge(top_rows(top), version, prune=prune)
-        if hourly is not None:
-            self.hourly.merge(hourly_rows(hourly), version, prune=prune)
-        if last_minute is not None:
-            self.last_minute.merge(last_minute_rows(last_minute), version, prune=prune)
+            steps.append(lambda: self.overview.merge(overview_updates(overview), version,
+                                                     prune=False))
+        for store, report, to_rows in ((self.failed, failed, failed_rows),
+                                       (self.top, top, top_rows),
+                                       (self.hourly, hourly, hourly_rows),
+                                       (self.last_minute, last_minute, last_minute_rows)):
+            if report is not None:
+                steps.append(lambda s=store, r=report, f=to_rows: s.merge(f(r), version,
+                                                                          prune=prune))
+        run_concurrently(steps)
 
 
 def report_rows(overview_set: DataFrame | None = None, failed: DataFrame | None = None,
