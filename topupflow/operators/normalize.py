@@ -90,3 +90,16 @@ def file_events(lines: DataFrame, dimension: DataFrame,
     """Events built from archived log lines, as from Kafka records."""
     events = unenriched_events(lines, FILE_IDENTITY, dedupe=False)
     return enrich_province(events, dimension, known_rows=dimension_rows)
+
+
+def reject_quarantine(records: DataFrame) -> DataFrame:
+    """Records that cannot be used, with their first reject reason and raw payload.
+
+    One pass: the payload rides along the narrow parse and is kept only on
+    rejected rows, which are filtered before copies of a record collapse, so
+    only those few rows carry a payload through the shuffle.
+    """
+    from topupflow.sources.kafka import distinct_records
+    parsed = parse_payloads(records, EVENT_FIELDS, KAFKA_IDENTITY, keep=("value",))
+    flagged = parsed.select(*KAFKA_IDENTITY, reject_reason().alias("reject_reason"), "value")
+    return distinct_records(flagged.where(F.col("reject_reason").isNotNull()))

@@ -156,11 +156,11 @@ def every_tick(panes: DataFrame, first_tick: int, last_tick: int, seconds: int,
     """
     width = seconds // PANE_SECONDS
     first, last = first_tick // PANE_MICROS, last_tick // PANE_MICROS
-    p = panes.select("province", pane_index(F.col("pane_start")).alias("p"), *PANE_MEASURES)
-    enter = p.select("province", (F.col("p") + 1).alias("tick"), *PANE_MEASURES)
-    leave = p.select("province", (F.col("p") + width + 1).alias("tick"),
-                     *[(-F.col(m)).alias(m) for m in PANE_MEASURES])
-    deltas = (enter.unionByName(leave)
+    p = pane_index(F.col("pane_start"))
+    enter = F.struct((p + 1).alias("tick"), *[F.col(m).alias(m) for m in PANE_MEASURES])
+    leave = F.struct((p + width + 1).alias("tick"), *[(-F.col(m)).alias(m) for m in PANE_MEASURES])
+    deltas = (panes.select("province", F.explode(F.array(enter, leave)).alias("d"))
+              .select("province", "d.*")
               .repartition("province")
               .groupBy("province", "tick")
               .agg(*[F.sum(m).alias(m) for m in PANE_MEASURES]))

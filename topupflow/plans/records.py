@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from topupflow.functions.expressions import request_hour as hour_of
 from topupflow.functions.fields import DEFAULT_TOPIC, RECHARGE_SERVICE
 from topupflow.operators import parse, joins
+from topupflow.operators.normalize import reject_quarantine as quarantine_of
 from topupflow.operators.normalize import request_duration as duration_of
 from topupflow.plans.data import EVENTS_CTES_SQL, TopupData
 from topupflow.sources import kafka, ledger, tables
@@ -53,17 +54,8 @@ def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that cannot be used, with the first reason and the raw payload.
-
-    The reason is computed on the narrow event columns; the payload is then
-    attached only to the few rejected records by a join on the record key.
-    """
-    data = TopupData(spark, data_dir)
-    rejected = (data.events().where(F.col("reject_reason").isNotNull())
-                .select("topic", "partition", "offset", "arrival_ts", "reject_reason"))
-    payloads = kafka.distinct_records(data.records().select("topic", "partition", "offset", "value"))
-    return (rejected.join(payloads, ["topic", "partition", "offset"], "left")
-            .select("topic", "partition", "offset", "arrival_ts", "reject_reason", "value"))
+    """Records that cannot be used, with the first reason and the raw payload."""
+    return quarantine_of(TopupData(spark, data_dir).records())
 
 
 def province_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
