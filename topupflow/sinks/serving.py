@@ -115,6 +115,14 @@ class ServingStores:
         off); the overview sets only the keys its figures allow and keeps
         every other key.
         """
+        run_concurrently(self.publish_steps(version, overview, failed, top, hourly, last_minute,
+                                            prune))
+
+    def publish_steps(self, version: int, overview: DataFrame | None = None,
+                      failed: DataFrame | None = None, top: DataFrame | None = None,
+                      hourly: DataFrame | None = None, last_minute: DataFrame | None = None,
+                      prune: bool = True) -> list:
+        """The writes of ``publish`` as separate steps, to run with other work."""
         steps = []
         if overview is not None:
             steps.append(lambda: self.overview.merge(overview_updates(overview), version,
@@ -126,7 +134,7 @@ class ServingStores:
             if report is not None:
                 steps.append(lambda s=store, r=report, f=to_rows: s.merge(f(r), version,
                                                                           prune=prune))
-        run_concurrently(steps)
+        return steps
 
 
 def report_rows(overview_set: DataFrame | None = None, failed: DataFrame | None = None,

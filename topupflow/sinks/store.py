@@ -56,14 +56,28 @@ class _Files:
             stream.close()
         return True
 
-    def read_text(self, *parts: str) -> str:
+    def read_lines(self, *parts: str) -> list[str]:
         reader = self._jvm.java.io.BufferedReader(
             self._jvm.java.io.InputStreamReader(self._fs.open(self.path(*parts)), "UTF-8"))
         try:
-            return reader.readLine() or ""
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return lines
         finally:
             reader.close()
 
+    def read_text(self, *parts: str) -> str:
+        lines = self.read_lines(*parts)
+        return lines[0] if lines else ""
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system holds it."""
+    return _Files(spark, path).exists()
+
 
 class KeyedStore:
     """A keyed table with atomic, replay-safe versions under ``path``."""
@@ -104,15 +118,25 @@ class KeyedStore:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def write(self, rows: DataFrame, version: int) -> bool:
-        """Write ``rows`` as ``version`` unless that version is committed already."""
+    def write(self, rows: DataFrame, version: int, note: str | None = None) -> bool:
+        """Write ``rows`` as ``version`` unless that version is committed already.
+
+        ``note`` is a short text kept in the commit marker with the version
+        (read back with ``note``), for a scalar that belongs to it.
+        """
         if self.is_committed(version):
             return False
         folder = f"v{version:020d}-{uuid.uuid4().hex[:8]}"
         (rows.select(*[f.name for f in self.schema.fields])
          .coalesce(1)
          .write.mode("error").parquet(f"{self.path}/{folder}"))
-        return self._files.write_text(folder, COMMITS, f"{version:020d}")
+        marker = folder if note is None else f"{folder}\n{note}"
+        return self._files.write_text(marker, COMMITS, f"{version:020d}")
+
+    def note(self, version: int) -> str | None:
+        """The note committed with ``version``, if any."""
+        lines = self._files.read_lines(COMMITS, f"{version:020d}")
+        return lines[1] if len(lines) > 1 else None
 
     def next_version(self) -> int:
         latest = self.latest_version()
