@@ -140,3 +140,30 @@ def test_empty_input(spark):
     assert [tuple(r) for r in reports.business_overview(events).collect()] == [(0, 0, 0)]
     assert reports.top_province_success(events).count() == 0
     assert events.where(F.lit(True)).count() == 0
+
+
+def test_a_record_copied_a_third_of_the_time_collapses_in_each_task(spark):
+    from topupflow.operators.normalize import unenriched_events
+    from topupflow.sources.kafka import KAFKA_ENVELOPE_SCHEMA, as_source_rows
+    # Made-up records: 200 distinct ones, and one more landed 100 times over,
+    # so its copies are a third of all rows.
+    distinct_rows = [(None, _record(chargefee=str(i)).encode(), "t", 0, i, T0, 0)
+                     for i in range(200)]
+    hot_copies = [(None, _record(chargefee="7").encode(), "t", 9, 0, T0, 0)] * 100
+    records = as_source_rows(spark.createDataFrame(distinct_rows + hot_copies,
+                                                   KAFKA_ENVELOPE_SCHEMA).repartition(8))
+    events = unenriched_events(records)
+    assert events.count() == 201
+    assert events.where(F.col("partition") == 9).count() == 1
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    # A hash aggregate with a map-side step: copies collapse within each task
+    # before the shuffle, so the hot record sends one row per task.
+    assert "SortAggregate" not in plan and plan.count("HashAggregate") >= 2
+
+
+def test_reports_plan_without_python_or_sort_aggregates(spark, sf001):
+    from topupflow.plans import reports as report_jobs
+    plan = report_jobs.top_province_success(spark, sf001)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "BroadcastHashJoin" in plan and "TakeOrderedAndProject" in plan

@@ -86,17 +86,22 @@ def starting_offsets_option(next_offsets: DataFrame, topic: str = DEFAULT_TOPIC)
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str,
                       topic: str = DEFAULT_TOPIC, starting_offsets: str = "earliest",
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+                      max_offsets_per_trigger: int | None = None,
+                      min_partitions: int | None = None) -> DataFrame:
     """Subscribe to the live topic as a stream of envelope rows.
 
     Spark tracks consumed offsets in the query checkpoint and never commits
-    them through the consumer, so consumer auto-commit stays off.
-    Needs the spark-sql-kafka package on the cluster.
+    them through the consumer, so consumer auto-commit stays off. The hot
+    province fills one Kafka partition, so ``minPartitions`` (default: the
+    cluster's task slots) lets Spark split a large partition's share of a
+    micro-batch over several tasks. Needs the spark-sql-kafka package.
     """
+    slots = spark.sparkContext.defaultParallelism
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets)
+              .option("minPartitions", str(min_partitions or slots))
               .option("failOnDataLoss", "false"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))

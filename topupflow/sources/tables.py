@@ -26,18 +26,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_for_row_work(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def spread_for_row_work(df: DataFrame) -> DataFrame:
     """Spread rows over all task slots when the scan yields fewer splits.
 
     A landed file written as a single row group is read by one task, which
     would then do all of the per-row JSON parsing alone. When the scan has
-    fewer splits than the cluster has task slots, the rows are first
-    distributed: by hash of ``keys`` when given (so copies of a record meet
-    in one task and a later de-duplication needs no shuffle of its own),
-    round-robin otherwise. A large input already arrives in many splits and
-    is left as it is, so this costs nothing at scale.
+    fewer splits than the cluster has task slots, the rows are dealt out
+    round-robin first. Round-robin, not by key: a hot key (or a record copied
+    many times) must not land in one task. A large input already arrives in
+    many splits and is left as it is.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
-    return df.repartition(slots, *keys) if keys else df.repartition(slots)
+    return df.repartition(slots)
