@@ -50,14 +50,26 @@ def event_fields(identity: Sequence[str]) -> list[Column]:
     ]
 
 
+# The event columns the running-total reports read, and those the windows read.
+TOTALS_COLUMNS = ("service_name", "fee_fen", "province", "hour", "result_code", "result_msg",
+                  "reject_reason")
+WINDOW_COLUMNS = ("arrival_ts",) + TOTALS_COLUMNS
+
+
 def unenriched_events(records: DataFrame, identity: Sequence[str] = KAFKA_IDENTITY,
-                      dedupe: bool = True) -> DataFrame:
+                      dedupe: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """Events before the province lookup, one per record.
 
     Only the eight fields the events need are parsed. For Kafka records the
-    copies of a record collapse after this narrow projection.
+    copies of a record collapse after this narrow projection; with
+    ``columns`` the projection keeps just the record key and those columns,
+    so the shuffle that removes copies carries only what a report reads.
     """
     events = parse_payloads(records, EVENT_FIELDS, identity).select(*event_fields(identity))
+    if columns is not None:
+        wanted = ["province_code" if c == "province" else c for c in columns]
+        events = events.select(*dict.fromkeys(
+            ["topic", "partition", "offset"] + [c for c in wanted if c in events.columns]))
     if dedupe:
         from topupflow.sources.kafka import distinct_records
         events = distinct_records(events)
@@ -65,16 +77,21 @@ def unenriched_events(records: DataFrame, identity: Sequence[str] = KAFKA_IDENTI
 
 
 def normalize_events(records: DataFrame, dimension: DataFrame, dedupe: bool = True,
-                     dimension_rows: int | None = None) -> DataFrame:
+                     dimension_rows: int | None = None,
+                     columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Typed, province-enriched events, one per Kafka record.
 
     ``records`` are envelope rows with ``arrival_ts``. Absent text fields
     become '', an absent fee 0, absent times the format's default time.
     Rejected records are kept with their ``reject_reason`` set, and every
-    report excludes them.
+    report excludes them. ``columns`` chooses the event columns returned
+    (all by default); fewer columns make the de-duplication cheaper.
     """
-    events = unenriched_events(records, KAFKA_IDENTITY, dedupe)
-    return enrich_province(events, dimension, known_rows=dimension_rows).select(*EVENT_COLUMNS)
+    events = unenriched_events(records, KAFKA_IDENTITY, dedupe,
+                               None if tuple(columns) == EVENT_COLUMNS else columns)
+    if "province" in columns:
+        events = enrich_province(events, dimension, known_rows=dimension_rows)
+    return events.select(*columns)
 
 
 def request_summary(lines: DataFrame) -> DataFrame:

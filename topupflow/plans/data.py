@@ -7,7 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupflow.operators.normalize import file_events, normalize_events, unenriched_events
+from topupflow.operators.normalize import (
+    EVENT_COLUMNS, file_events, normalize_events, unenriched_events,
+)
 from topupflow.operators.windows import time_span_ticks
 from topupflow.sources import tables
 from topupflow.sources.dimension import province_dimension
@@ -64,15 +66,15 @@ class TopupData:
         """Measured size of the dimension; it decides whether it is broadcast."""
         return self.dimension.count()
 
-    def events(self, since_micros: int | None = None,
-               until_micros: int | None = None) -> DataFrame:
-        """Normalized events, one per Kafka record."""
+    def events(self, since_micros: int | None = None, until_micros: int | None = None,
+               columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
+        """Normalized events, one per Kafka record, with the chosen columns."""
         return normalize_events(self.records(since_micros, until_micros), self.dimension,
-                                dimension_rows=self.dimension_rows)
+                                dimension_rows=self.dimension_rows, columns=columns)
 
-    def plain_events(self) -> DataFrame:
+    def plain_events(self, columns: tuple[str, ...] | None = None) -> DataFrame:
         """Events without the province name, for jobs that do not group by it."""
-        return unenriched_events(self.records())
+        return unenriched_events(self.records(), columns=columns)
 
     @cached_property
     def span(self) -> tuple[int, int] | None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topupflow.functions.fields import TOP_N
 from topupflow.operators import reports
+from topupflow.operators.normalize import TOTALS_COLUMNS
 from topupflow.plans.data import EVENTS_CTES_SQL, TopupData
 
 
@@ -26,47 +27,49 @@ def business_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount and count of orders and recharges per service."""
-    return reports.service_totals(TopupData(spark, data_dir).events())
+    return reports.service_totals(TopupData(spark, data_dir).events(columns=TOTALS_COLUMNS))
 
 
 def business_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count, order amount and recharge count, as one row."""
-    return reports.business_overview(TopupData(spark, data_dir).events())
+    return reports.business_overview(TopupData(spark, data_dir).events(columns=TOTALS_COLUMNS))
 
 
 def business_totals_by_province_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running amount and count per (service, province, hour)."""
-    return reports.business_totals_by_province_hour(TopupData(spark, data_dir).events())
+    return reports.business_totals_by_province_hour(TopupData(spark, data_dir).events(columns=TOTALS_COLUMNS))
 
 
 def province_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count per province."""
-    return reports.province_order_totals(TopupData(spark, data_dir).events())
+    return reports.province_order_totals(TopupData(spark, data_dir).events(columns=TOTALS_COLUMNS))
 
 
 def province_recharge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recharge count per province."""
-    return reports.province_recharge_totals(TopupData(spark, data_dir).events())
+    return reports.province_recharge_totals(TopupData(spark, data_dir).events(columns=TOTALS_COLUMNS))
 
 
 def hourly_recharge_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recharge amount and count by hour of day."""
-    return reports.hourly_recharge_profile(TopupData(spark, data_dir).events())
+    return reports.hourly_recharge_profile(TopupData(spark, data_dir).events(columns=TOTALS_COLUMNS))
 
 
 def top_provinces(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """The provinces with most orders."""
-    return reports.top_provinces(TopupData(spark, data_dir).events(), n)
+    return reports.top_provinces(TopupData(spark, data_dir).events(columns=TOTALS_COLUMNS), n)
 
 
 def top_province_success(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Flagship: top provinces by orders with their recharge success rate."""
-    return reports.top_province_success(TopupData(spark, data_dir).events(), n)
+    return reports.top_province_success(TopupData(spark, data_dir).events(columns=TOTALS_COLUMNS), n)
 
 
 def service_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment notices (any code) and recharges per service, over Kafka records."""
-    return reports.service_counts(TopupData(spark, data_dir).plain_events())
+    events = TopupData(spark, data_dir).plain_events(
+        ("service_name", "result_msg", "reject_reason"))
+    return reports.service_counts(events)
 
 
 # DuckDB SQL stating each report over the events of ``EVENTS_CTES_SQL``.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topupflow.operators import reports, windows
+from topupflow.operators.normalize import TOTALS_COLUMNS, WINDOW_COLUMNS
 from topupflow.plans.data import EVENTS_CTES_SQL, TopupData
 from topupflow.session import new_work_dir, run_concurrently
 from topupflow.sinks import serving
@@ -30,7 +31,7 @@ def publish_overview(spark: SparkSession, data_dir: str, stores_root: str | None
     data = TopupData(spark, data_dir)
     store = _seeded_store(spark, data, tables.OVERVIEW_STORE, ["key"], serving.OVERVIEW_SCHEMA,
                           stores_root)
-    overview = reports.business_overview(data.events())
+    overview = reports.business_overview(data.events(columns=TOTALS_COLUMNS))
     store.merge(serving.overview_updates(overview), prune=False)
     return store.read()
 
@@ -47,7 +48,8 @@ def upsert_failed(spark: SparkSession, data_dir: str, prune: bool = True,
     """Write the failures-by-province snapshot into its keyed store."""
     data = TopupData(spark, data_dir)
     as_of = data.default_as_of or 0
-    failed = windows.failed_by_province(data.events(as_of - 3_600_000_000, as_of), as_of)
+    failed = windows.failed_by_province(
+        data.events(as_of - 3_600_000_000, as_of, WINDOW_COLUMNS), as_of)
     return _upsert(spark, data, tables.FAILED_STORE, ["province"], serving.FAILED_SCHEMA,
                    serving.failed_rows(failed), prune, stores_root)
 
@@ -56,7 +58,7 @@ def upsert_top_provinces(spark: SparkSession, data_dir: str, prune: bool = True,
                          stores_root: str | None = None) -> DataFrame:
     """Write the top-provinces snapshot with one-decimal rate text into its store."""
     data = TopupData(spark, data_dir)
-    top = reports.top_province_success(data.events())
+    top = reports.top_province_success(data.events(columns=TOTALS_COLUMNS))
     return _upsert(spark, data, tables.TOP_STORE, ["province"], serving.TOP_SCHEMA,
                    serving.top_rows(top), prune, stores_root)
 
@@ -65,7 +67,7 @@ def upsert_hourly_profile(spark: SparkSession, data_dir: str, prune: bool = True
                           stores_root: str | None = None) -> DataFrame:
     """Write the hourly recharge profile into its keyed store."""
     data = TopupData(spark, data_dir)
-    hourly = reports.hourly_recharge_profile(data.events())
+    hourly = reports.hourly_recharge_profile(data.events(columns=TOTALS_COLUMNS))
     return _upsert(spark, data, tables.HOURLY_STORE, ["hour"], serving.HOURLY_SCHEMA,
                    serving.hourly_rows(hourly), prune, stores_root)
 
@@ -75,7 +77,8 @@ def upsert_last_minute(spark: SparkSession, data_dir: str, prune: bool = True,
     """Write the last-minute recharge view into its keyed store."""
     data = TopupData(spark, data_dir)
     as_of = data.default_as_of or 0
-    last_minute = windows.recharges_last_minute(data.events(as_of - 60_000_000, as_of), as_of)
+    last_minute = windows.recharges_last_minute(
+        data.events(as_of - 60_000_000, as_of, WINDOW_COLUMNS), as_of)
     return _upsert(spark, data, tables.LAST_MINUTE_STORE, ["province"],
                    serving.LAST_MINUTE_SCHEMA, serving.last_minute_rows(last_minute), prune,
                    stores_root)
@@ -109,11 +112,14 @@ def batch_reports(spark: SparkSession, data_dir: str, stores_root: str | None =
     work = f"{root}/_work/v{version}"
     as_of = data.default_as_of or 0
     totals, hour_counts, minute_counts = run_concurrently([
-        lambda: _written(reports.business_totals_by_province_hour(data.events()),
+        lambda: _written(reports.business_totals_by_province_hour(
+            data.events(columns=TOTALS_COLUMNS)),
                          f"{work}/totals"),
-        lambda: _written(windows.window_counts(data.events(as_of - 3_600_000_000, as_of),
+        lambda: _written(windows.window_counts(data.events(as_of - 3_600_000_000, as_of,
+                                                           WINDOW_COLUMNS),
                                                as_of, 3600), f"{work}/last_hour"),
-        lambda: _written(windows.window_counts(data.events(as_of - 60_000_000, as_of),
+        lambda: _written(windows.window_counts(data.events(as_of - 60_000_000, as_of,
+                                                           WINDOW_COLUMNS),
                                                as_of, 60), f"{work}/last_minute"),
     ])
     overview = reports.overview_from_totals(totals)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topupflow.functions.fields import LAST_HOUR_SECONDS, LAST_MINUTE_SECONDS
 from topupflow.operators import windows
+from topupflow.operators.normalize import WINDOW_COLUMNS
 from topupflow.plans.data import EVENTS_CTES_SQL, TopupData
 
 
@@ -14,7 +15,7 @@ def _window_events(data: TopupData, as_of: int | None, seconds: int):
     as_of = data.default_as_of if as_of is None else windows.to_micros(as_of)
     if as_of is None:
         as_of = 0
-    return data.events(as_of - seconds * 1_000_000, as_of), as_of
+    return data.events(as_of - seconds * 1_000_000, as_of, WINDOW_COLUMNS), as_of
 
 
 def orders_last_hour(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -43,12 +44,12 @@ def recharges_last_minute(spark: SparkSession, data_dir: str, as_of=None) -> Dat
 
 def province_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, recharges and recharge amount per 6-second pane and province."""
-    return windows.province_panes(TopupData(spark, data_dir).events())
+    return windows.province_panes(TopupData(spark, data_dir).events(columns=WINDOW_COLUMNS))
 
 
 def _backfill(spark: SparkSession, data_dir: str, build) -> DataFrame:
     data = TopupData(spark, data_dir)
-    panes = windows.province_panes(data.events())
+    panes = windows.province_panes(data.events(columns=WINDOW_COLUMNS))
     first, last = data.span if data.span is not None else (0, -1)
     return build(panes, first, last)
 
