@@ -11,6 +11,7 @@ from topupflow.operators import parse, joins
 from topupflow.operators.normalize import reject_quarantine as quarantine_of
 from topupflow.operators.normalize import request_duration as duration_of
 from topupflow.plans.data import EVENTS_CTES_SQL, TopupData
+from topupflow.session import new_work_dir
 from topupflow.sources import kafka, ledger, tables
 from topupflow.sources.dimension import province_dimension as build_dimension
 
@@ -53,9 +54,18 @@ def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return TopupData(spark, data_dir).events()
 
 
-def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that cannot be used, with the first reason and the raw payload."""
-    return quarantine_of(TopupData(spark, data_dir).records())
+def reject_quarantine(spark: SparkSession, data_dir: str,
+                      quarantine_dir: str | None = None) -> DataFrame:
+    """Set aside the records that cannot be used, with the first reason and
+    the raw payload, in a quarantine table; returns the table's rows.
+
+    The table is written under ``quarantine_dir`` (by default a new folder
+    in the checkpoint root), so the bad records stay available for repair
+    while every report excludes them.
+    """
+    target = f"{(quarantine_dir or new_work_dir(spark, 'quarantine')).rstrip('/')}/rejected"
+    quarantine_of(TopupData(spark, data_dir).records()).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def province_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
