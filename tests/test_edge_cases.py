@@ -167,3 +167,25 @@ def test_reports_plan_without_python_or_sort_aggregates(spark, sf001):
         .executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan and "TakeOrderedAndProject" in plan
+
+
+def test_unmatched_orders_with_a_hot_order_id(spark):
+    from topupflow.operators import windows
+    from topupflow.operators.normalize import WINDOW_COLUMNS
+    # Made-up records: a third of the orders share one order id (empty), some
+    # orders are settled by a recharge with their id, one recharge comes late.
+    payloads = []
+    for i in range(30):
+        order_id = "" if i % 3 == 0 else f"9{i:05d}"
+        payloads.append(_record(orderId=order_id))
+        if i % 3 == 1:
+            payloads.append(_record(serviceName="sendRechargeReq", retMsg="成功", orderId=order_id))
+    records = envelope(spark, [(T0, p) for p in payloads])
+    late = envelope(spark, [(T0 + dt.timedelta(hours=2),
+                             _record(serviceName="sendRechargeReq", retMsg="成功",
+                                     orderId="900002"))]).withColumn("offset", F.lit(10_000))
+    events = normalize_events(records.unionByName(late), dimension(spark, ["100 A"]),
+                              columns=("order_id",) + WINDOW_COLUMNS)
+    as_of = windows.to_micros(T0) + 6_000_000
+    got = [tuple(r) for r in windows.unmatched_orders(events, as_of).collect()]
+    assert got == [("A", 30, 20)]

@@ -34,10 +34,12 @@ def reject_reason() -> Column:
                   F.lit(BAD_TIME)))
 
 
-def event_fields(identity: Sequence[str]) -> list[Column]:
-    """Event columns (without the province name) over parsed record columns."""
+def event_fields(identity: Sequence[str], order_id: bool = False) -> list[Column]:
+    """Event columns (without the province name) over parsed record columns;
+    with ``order_id`` also the record's order identifier as written."""
     return [
         *[F.col(c) for c in identity],
+        *([F.col("orderId").alias("order_id")] if order_id else []),
         F.coalesce(F.col("serviceName"), F.lit("")).alias("service_name"),
         fee_fen(F.col("chargefee")).alias("fee_fen"),
         F.coalesce(F.col("provinceCode"), F.lit("")).alias("province_code"),
@@ -65,7 +67,10 @@ def unenriched_events(records: DataFrame, identity: Sequence[str] = KAFKA_IDENTI
     ``columns`` the projection keeps just the record key and those columns,
     so the shuffle that removes copies carries only what a report reads.
     """
-    events = parse_payloads(records, EVENT_FIELDS, identity).select(*event_fields(identity))
+    with_order = columns is not None and "order_id" in columns
+    fields = EVENT_FIELDS + ("orderId",) if with_order else EVENT_FIELDS
+    events = parse_payloads(records, fields, identity).select(
+        *event_fields(identity, order_id=with_order))
     if columns is not None:
         wanted = ["province_code" if c == "province" else c for c in columns]
         events = events.select(*dict.fromkeys(

@@ -195,3 +195,28 @@ def recharges_last_minute_backfill(panes: DataFrame, first_tick: int,
     rows = every_tick(panes, first_tick, last_tick, LAST_MINUTE_SECONDS, keep)
     return rows.select("as_of", "province", F.col("recharge_amount_fen").alias("amount_fen"),
                        "recharge_count")
+
+
+def unmatched_orders(events: DataFrame, as_of: int, seconds: int = LAST_HOUR_SECONDS) -> DataFrame:
+    """Per province, orders of the trailing window and those whose order id has
+    no successful recharge that arrived before ``as_of``.
+
+    The matched counterpart of ``failed_by_province``, which only subtracts
+    counts. Both sides are aggregated by order id before they meet (orders
+    per (order id, province), recharged ids once each), with the map-side
+    step collapsing repeated ids inside each task, so even an id shared by a
+    third of all records reaches the anti-join as one row per province. An
+    order without an id cannot be matched and counts as unmatched.
+    """
+    orders = (events.where(in_window(as_of, seconds) & is_order())
+              .groupBy("order_id", "province").agg(F.count(F.lit(1)).alias("orders")))
+    recharged = (events.where(is_recharge() & (F.col("arrival_ts") < F.timestamp_micros(F.lit(as_of)))
+                              & F.col("order_id").isNotNull() & (F.col("order_id") != ""))
+                 .select("order_id").distinct())
+    unmatched = orders.join(recharged, "order_id", "left_anti").groupBy("province").agg(
+        F.sum("orders").alias("unmatched"))
+    return (orders.groupBy("province").agg(F.sum("orders").cast("bigint").alias("order_count"))
+            .join(unmatched, "province", "left")
+            .select("province", "order_count",
+                    F.coalesce(F.col("unmatched"), F.lit(0)).cast("bigint")
+                    .alias("unmatched_count")))

@@ -131,7 +131,8 @@ parsed AS (
            max(CASE WHEN e.key = 'startReqTime' THEN e.v ->> '$' END) AS startReqTime,
            max(CASE WHEN e.key = 'endReqTime' THEN e.v ->> '$' END) AS endReqTime,
            max(CASE WHEN e.key = 'bussinessRst' THEN e.v ->> '$' END) AS bussinessRst,
-           max(CASE WHEN e.key = 'retMsg' THEN e.v ->> '$' END) AS retMsg
+           max(CASE WHEN e.key = 'retMsg' THEN e.v ->> '$' END) AS retMsg,
+           max(CASE WHEN e.key = 'orderId' THEN e.v ->> '$' END) AS orderId
     FROM objects o LEFT JOIN entries e USING (topic, "partition", "offset")
     GROUP BY o.topic, o."partition", o."offset", o.arrival_ts, o.is_object
 ),
@@ -166,6 +167,7 @@ events AS (
            CASE WHEN c.startReqTime IS NULL THEN '08' ELSE substr(c.startReqTime, 9, 2) END AS hour,
            coalesce(c.bussinessRst, '') AS result_code,
            coalesce(c.retMsg, '') AS result_msg,
+           c.orderId AS order_id,
            CASE WHEN c.bad_json THEN 'bad_json'
                 WHEN c.chargefee IS NOT NULL AND c.fee IS NULL THEN 'bad_fee'
                 WHEN (c.startReqTime IS NOT NULL AND c.start_ms IS NULL)

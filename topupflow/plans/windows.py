@@ -42,6 +42,18 @@ def recharges_last_minute(spark: SparkSession, data_dir: str, as_of=None) -> Dat
     return windows.recharges_last_minute(events, tick)
 
 
+def unmatched_orders_last_hour(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Orders of the trailing 60 minutes per province, and how many of them
+    have no successful recharge of the same order id yet."""
+    data = TopupData(spark, data_dir)
+    tick = data.default_as_of if as_of is None else windows.to_micros(as_of)
+    tick = 0 if tick is None else tick
+    # Recharges of any earlier time can settle an order, so all records up
+    # to the tick are read; orders are then cut to the window.
+    events = data.events(None, tick, ("order_id",) + WINDOW_COLUMNS)
+    return windows.unmatched_orders(events, tick)
+
+
 def province_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, recharges and recharge amount per 6-second pane and province."""
     return windows.province_panes(TopupData(spark, data_dir).events(columns=WINDOW_COLUMNS))
@@ -125,3 +137,19 @@ SELECT make_timestamp(t * 6000000) AS as_of, province, sum(amount)::BIGINT AS am
 FROM ticks JOIN panes ON panes.p >= ticks.t - 10 AND panes.p < ticks.t
 GROUP BY t, province HAVING sum(recharges) > 0
 """
+
+UNMATCHED_ORDERS_LAST_HOUR_SQL = _WINDOW_COUNTS_SQL + """,
+orders AS (
+    SELECT order_id, province, count(*) AS n FROM win
+    WHERE is_order AND us >= tick - 3600000000 AND us < tick GROUP BY ALL
+),
+recharged AS (
+    SELECT DISTINCT order_id FROM win
+    WHERE is_recharge AND us < tick AND order_id IS NOT NULL AND order_id <> ''
+)
+SELECT province, sum(n)::BIGINT AS order_count,
+       coalesce(sum(n) FILTER (WHERE order_id IS NULL
+                               OR order_id NOT IN (SELECT order_id FROM recharged)), 0)::BIGINT
+           AS unmatched_count
+FROM orders GROUP BY province
+"""
