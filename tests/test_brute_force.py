@@ -1,4 +1,5 @@
-"""Queries that output raw message text, against a plain-Python version.
+"""Queries DuckDB cannot state exactly (raw message text, approximate
+percentiles), against a plain-Python version.
 
 The Python version decodes payloads with replacement of invalid UTF-8,
 parses them with the standard JSON module (strict, last key wins) and
@@ -188,3 +189,33 @@ def test_distinct_result_messages(spark, data_dir):
     idx = 5 + LOG_FIELDS.index("retMsg")
     expected = normalize({(p[idx],) for p in parsed_rows(data_dir)})
     assert got == expected
+
+
+def test_request_duration_profile(spark, data_dir):
+    from topupflow.operators.reports import DURATION_ACCURACY, DURATION_PERCENTILES
+    groups = {}
+    for row in landed(data_dir):
+        fields = parse_payload(row["value"])
+        if fields is None or fields.get("startReqTime") is None or fields.get("endReqTime") is None:
+            continue
+        start, end = time_ms(fields["startReqTime"]), time_ms(fields["endReqTime"])
+        if start is None or end is None or fee_value(fields.get("chargefee")) is None:
+            continue
+        key = (fields.get("serviceName") or "", fields.get("gateway_id") or "")
+        groups.setdefault(key, []).append(end - start)
+    got = {(r["service_name"], r["gateway_id"]): r
+           for r in reports.request_duration_profile(spark, data_dir).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        row = got[key]
+        n = len(values)
+        assert row["request_count"] == n and row["max_ms"] == values[-1]
+        for p, name in zip(DURATION_PERCENTILES, ("p50_ms", "p90_ms", "p99_ms")):
+            v = row[name]
+            assert v in values
+            # Some position of v in the sorted values is within the sketch's
+            # rank error of p * n.
+            lo, hi = values.index(v), n - 1 - values[::-1].index(v)
+            slack = n / DURATION_ACCURACY + 1
+            assert lo - slack <= p * n <= hi + 1 + slack

@@ -125,3 +125,20 @@ def reject_quarantine(records: DataFrame) -> DataFrame:
     parsed = parse_payloads(records, EVENT_FIELDS, KAFKA_IDENTITY, keep=("value",))
     flagged = parsed.select(*KAFKA_IDENTITY, reject_reason().alias("reject_reason"), "value")
     return distinct_records(flagged.where(F.col("reject_reason").isNotNull()))
+
+
+def timed_requests(records: DataFrame) -> DataFrame:
+    """Usable records whose start and end request times are both present:
+    service, gateway and duration in ms, one row per Kafka record."""
+    from topupflow.sources.kafka import distinct_records
+    parsed = parse_payloads(records, EVENT_FIELDS, KAFKA_IDENTITY)
+    both_times = F.col("startReqTime").isNotNull() & F.col("endReqTime").isNotNull()
+    rows = (parsed.where(both_times)
+            .select("topic", "partition", "offset",
+                    F.coalesce(F.col("serviceName"), F.lit("")).alias("service_name"),
+                    F.coalesce(F.col("gateway_id"), F.lit("")).alias("gateway_id"),
+                    request_duration().alias("duration_ms"),
+                    reject_reason().alias("reject_reason"))
+            .where(F.col("reject_reason").isNull())
+            .drop("reject_reason"))
+    return distinct_records(rows)

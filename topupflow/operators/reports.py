@@ -178,3 +178,27 @@ def top_success_from_counts(counts: DataFrame, n: int = TOP_N) -> DataFrame:
 def top_province_success(events: DataFrame, n: int = TOP_N) -> DataFrame:
     """Flagship report: the ``n`` provinces with most orders and their success rate."""
     return top_success_from_counts(province_counts(events), n)
+
+
+# Percentiles of the duration profile, and the sketch accuracy: a reported
+# percentile's rank is off by at most 1/accuracy of the group's size.
+DURATION_PERCENTILES = (0.5, 0.9, 0.99)
+DURATION_ACCURACY = 10_000
+
+
+def request_duration_profile(timed: DataFrame) -> DataFrame:
+    """Request duration per (service, gateway): count, median, 90th and 99th
+    percentile and maximum, in ms.
+
+    Percentiles come from Spark's mergeable quantile sketch, built partially
+    in every task, so a hot service or gateway never gathers its values in
+    one place; count and maximum are exact.
+    """
+    quantiles = F.percentile_approx("duration_ms", list(DURATION_PERCENTILES),
+                                    DURATION_ACCURACY)
+    return (timed.groupBy("service_name", "gateway_id")
+            .agg(F.count(F.lit(1)).alias("request_count"), quantiles.alias("q"),
+                 F.max("duration_ms").alias("max_ms"))
+            .select("service_name", "gateway_id", "request_count",
+                    F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p90_ms"),
+                    F.col("q")[2].alias("p99_ms"), "max_ms"))

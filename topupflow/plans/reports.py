@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topupflow.functions.fields import TOP_N
 from topupflow.operators import reports
-from topupflow.operators.normalize import TOTALS_COLUMNS
+from topupflow.operators.normalize import TOTALS_COLUMNS, timed_requests
 from topupflow.plans.data import EVENTS_CTES_SQL, TopupData
 
 
@@ -65,6 +65,11 @@ def top_province_success(spark: SparkSession, data_dir: str, n: int = TOP_N) ->
     return reports.top_province_success(TopupData(spark, data_dir).events(columns=TOTALS_COLUMNS), n)
 
 
+def request_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request duration percentiles per service and payment gateway."""
+    return reports.request_duration_profile(timed_requests(TopupData(spark, data_dir).records()))
+
+
 def service_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment notices (any code) and recharges per service, over Kafka records."""
     events = TopupData(spark, data_dir).plain_events(
