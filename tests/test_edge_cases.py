@@ -189,3 +189,12 @@ def test_unmatched_orders_with_a_hot_order_id(spark):
     as_of = windows.to_micros(T0) + 6_000_000
     got = [tuple(r) for r in windows.unmatched_orders(events, as_of).collect()]
     assert got == [("A", 30, 20)]
+
+
+def test_invalid_utf8_inside_a_value_becomes_replacement_characters(spark):
+    # Made-up payload: a message written in a legacy two-byte encoding.
+    message = "成功".encode("gbk")
+    payload = b'{"serviceName":"sendRechargeReq","retMsg":"' + message + b'"}'
+    got = parse_logs(envelope(spark, [(T0, payload)])).first()
+    assert not got["bad_json"]
+    assert got["retMsg"] == message.decode("utf-8", "replace")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topupflow.functions.expressions import decode_payload, json_is_bad, parse_json_object
+from topupflow.functions.expressions import json_is_bad, parse_json_object
 from topupflow.functions.fields import LOG_FIELDS
 
 KAFKA_IDENTITY = ("topic", "partition", "offset", "arrival_ts")
@@ -16,9 +16,14 @@ FILE_IDENTITY = ("file_name", "line_no")
 
 
 def payload_text(df: DataFrame, column: str = "value"):
-    """The payload as text: binary payloads are decoded, text ones kept."""
+    """The payload as text for the JSON parser.
+
+    Binary payloads are cast without a separate UTF-8 repair pass: the JSON
+    reader decodes the bytes itself and turns each invalid byte sequence
+    into U+FFFD, which is exactly what the repair would have done.
+    """
     if isinstance(df.schema[column].dataType, T.BinaryType):
-        return decode_payload(F.col(column))
+        return F.col(column).cast("string")
     return F.col(column)
 
 
