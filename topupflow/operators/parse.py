@@ -42,11 +42,17 @@ def parse_payloads(df: DataFrame, fields: Sequence[str] = LOG_FIELDS,
     staged = staged.select(*carried, "_text",
                            parse_json_object(F.col("_text"), fields).alias("_parsed"))
     bad = json_is_bad(F.col("_text"), F.col("_parsed"))
-    staged = staged.select(*carried, "_parsed", bad.alias("bad_json"))
-    return staged.select(
-        *carried, "bad_json",
-        *[F.when(~F.col("bad_json"), F.col("_parsed").getField(name)).alias(name)
-          for name in fields])
+    parsed = F.struct(bad.alias("bad_json"),
+                      *[F.when(~bad, F.col("_parsed").getField(name)).alias(name)
+                        for name in fields])
+    # The fields leave through a one-row generator. Catalyst pushes filters
+    # through projections by copying their expressions, which would put the
+    # JSON parse into every pushed filter and parse each record twice; it
+    # does not push a filter on generated columns below the generator, so
+    # filters on parsed fields run once, after the parse (and still before
+    # any shuffle). Filters on carried columns, such as the arrival time,
+    # still reach the scan.
+    return staged.select(*carried, F.inline(F.array(parsed)))
 
 
 def parse_logs(records: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFrame:

@@ -55,7 +55,15 @@ class TopupData:
             raw = raw.where(F.col("timestamp") >= F.timestamp_micros(F.lit(since_micros)))
         if until_micros is not None:
             raw = raw.where(F.col("timestamp") < F.timestamp_micros(F.lit(until_micros)))
-        return tables.spread_for_row_work(as_source_rows(raw))
+        return tables.spread_for_row_work(as_source_rows(raw), self._spread_topic)
+
+    @cached_property
+    def _spread_topic(self) -> bool:
+        return tables.needs_spreading(self.table(tables.TOPUP_LOG))
+
+    @cached_property
+    def _spread_lines(self) -> bool:
+        return tables.needs_spreading(self.table(tables.TOPUP_LOG_FILE))
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -88,7 +96,8 @@ class TopupData:
 
     def lines(self) -> DataFrame:
         """Non-blank archived log lines."""
-        return log_file_scan(tables.spread_for_row_work(self.table(tables.TOPUP_LOG_FILE)))
+        return log_file_scan(tables.spread_for_row_work(self.table(tables.TOPUP_LOG_FILE),
+                                                        self._spread_lines))
 
     def line_events(self) -> DataFrame:
         """Events built from archived log lines."""

@@ -26,7 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_for_row_work(df: DataFrame) -> DataFrame:
+def needs_spreading(df: DataFrame) -> bool:
+    """Whether a scan yields fewer splits than the cluster has task slots."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def spread_for_row_work(df: DataFrame, needed: bool | None = None) -> DataFrame:
     """Spread rows over all task slots when the scan yields fewer splits.
 
     A landed file written as a single row group is read by one task, which
@@ -34,9 +39,9 @@ def spread_for_row_work(df: DataFrame) -> DataFrame:
     fewer splits than the cluster has task slots, the rows are dealt out
     round-robin first. Round-robin, not by key: a hot key (or a record copied
     many times) must not land in one task. A large input already arrives in
-    many splits and is left as it is.
+    many splits and is left as it is. ``needed`` passes a decision already
+    taken for the same table.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
+    if needed is None:
+        needed = needs_spreading(df)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if needed else df
