@@ -198,3 +198,12 @@ def test_invalid_utf8_inside_a_value_becomes_replacement_characters(spark):
     got = parse_logs(envelope(spark, [(T0, payload)])).first()
     assert not got["bad_json"]
     assert got["retMsg"] == message.decode("utf-8", "replace")
+
+
+def test_each_report_parses_the_json_once(spark, sf001):
+    from topupflow.plans import reports as report_jobs
+    from topupflow.plans import windows as window_jobs
+    for job in (report_jobs.top_province_success, report_jobs.hourly_recharge_profile,
+                window_jobs.failed_by_province, window_jobs.province_panes):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("from_json(") == 1, job.__name__
