@@ -54,3 +54,16 @@ def test_wall_clock_never_goes_behind_the_data():
     newest = 10**15
     assert wall_clock_as_of(0, newest) >= data_as_of(0, newest)
     assert wall_clock_as_of(0, None) % 6_000_000 == 0
+
+
+def test_old_versions_written_in_this_run_are_removed(spark):
+    job = _job(spark, keep_versions=2)
+    for batch_id in range(4):
+        rows = [(T0, _order()), (T0, _recharge())]
+        batch = envelope(spark, rows).withColumn("offset", F.col("offset") + F.lit(10 * batch_id))
+        job.process_batch(batch, batch_id)
+    assert job.totals.versions() == [3, 4] and job.offsets.versions() == [3, 4]
+    assert job.stores.top.versions() == [3, 4]
+    overview = {r["key"]: r["value"] for r in job.stores.overview.read().collect()}
+    assert overview["充值订单量"] == "4"
+    assert len(job.ledger.versions()) == 4

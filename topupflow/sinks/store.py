@@ -56,6 +56,9 @@ class _Files:
             stream.close()
         return True
 
+    def delete(self, *parts: str) -> None:
+        self._fs.delete(self.path(*parts), True)
+
     def read_lines(self, *parts: str) -> list[str]:
         reader = self._jvm.java.io.BufferedReader(
             self._jvm.java.io.InputStreamReader(self._fs.open(self.path(*parts)), "UTF-8"))
@@ -89,6 +92,9 @@ class KeyedStore:
         self.key_columns = list(key_columns)
         self.schema = schema
         self._files = _Files(spark, self.path)
+        # Versions this object wrote in this run, version -> folder; only
+        # these may ever be removed by ``forget_before``.
+        self._made: dict[int, str] = {}
 
     def versions(self) -> list[int]:
         """Committed version numbers, ascending."""
@@ -131,7 +137,18 @@ class KeyedStore:
          .coalesce(1)
          .write.mode("error").parquet(f"{self.path}/{folder}"))
         marker = folder if note is None else f"{folder}\n{note}"
-        return self._files.write_text(marker, COMMITS, f"{version:020d}")
+        committed = self._files.write_text(marker, COMMITS, f"{version:020d}")
+        if committed:
+            self._made[version] = folder
+        return committed
+
+    def forget_before(self, version: int) -> None:
+        """Remove versions older than ``version`` that this object wrote in
+        this run: the commit marker first, so no reader finds a marker
+        without its rows. Versions from earlier runs are left alone."""
+        for old in sorted(v for v in self._made if v < version):
+            self._files.delete(COMMITS, f"{old:020d}")
+            self._files.delete(self._made.pop(old))
 
     def note(self, version: int) -> str | None:
         """The note committed with ``version``, if any."""
