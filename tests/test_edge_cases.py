@@ -207,3 +207,9 @@ def test_each_report_parses_the_json_once(spark, sf001):
                 window_jobs.failed_by_province, window_jobs.province_panes):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("from_json(") == 1, job.__name__
+
+
+def test_empty_input_sets_no_overview_key(spark):
+    from topupflow.sinks.serving import overview_updates
+    events = _events(spark, [])
+    assert overview_updates(reports.business_overview(events)).count() == 0

@@ -129,3 +129,19 @@ def test_every_tick_equals_single_ticks(golden_events):
         one = rows(windows.recharges_last_minute(golden_events, tick), "province", "amount_fen")
         at = minute.where(F.col("as_of") == F.timestamp_micros(F.lit(tick)))
         assert rows(at, "province", "amount_fen") == one
+
+
+def test_service_counts_admit_every_payment_notice(golden_events):
+    got = rows(reports.service_counts(golden_events), "service_name", "event_count")
+    assert got == [("payNotifyReq", 7), ("sendRechargeReq", 5)]
+
+
+def test_running_totals_roll_up_to_the_reports(golden_events):
+    totals = reports.business_totals_by_province_hour(golden_events)
+    assert rows(reports.overview_from_totals(totals),
+                "order_count", "order_amount_fen", "recharge_count") == [(6, 6600, 5)]
+    assert rows(reports.hourly_from_totals(totals), "hour", "amount_fen", "recharge_count") == \
+        [("08", 400, 1), ("09", 6000, 3), ("10", 100, 1)]
+    top = reports.top_success_from_counts(reports.province_counts_from_totals(totals))
+    assert rows(top, "province", "order_count", "success_rate") == \
+        sorted([("Alpha", 3, 0.3), ("Beta", 1, 2.0), ("未知省份", 1, 1.0)])
