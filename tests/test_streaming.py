@@ -115,3 +115,25 @@ def test_file_replay_equals_batch(spark):
         hourly=serving.hourly_rows(reports.hourly_recharge_profile(events)))
     assert sorted(tuple(r) for r in job.report_rows().collect()) == \
         sorted(tuple(r) for r in expected.collect())
+
+
+def test_heartbeat_keeps_ticking_and_windows_drain(spark):
+    from topupflow.streaming.live import wall_clock_as_of, with_heartbeat
+    root = new_work_dir(spark, "beat-test")
+    landing = f"{root}/landing"
+    _stage(spark, landing, _rows(0, 40), "a")
+    job = LiveReports(spark, dimension(spark, LINES), f"{root}/checkpoint",
+                      ServingStores.at(spark, f"{root}/stores"), as_of_policy=wall_clock_as_of)
+    query = job.start(with_heartbeat(spark, read_landed_stream(spark, landing)),
+                      trigger_seconds=1)
+    deadline = time.time() + 60
+    while len(job.batch_seconds) < 3 and time.time() < deadline:
+        time.sleep(1)
+    query.stop()
+    assert query.exception() is None
+    assert len(job.batch_seconds) >= 3
+    # The records are from long ago, so by the wall clock both windows are empty,
+    # while the running totals keep every record.
+    assert job.stores.failed.read().count() == 0
+    assert job.stores.last_minute.read().count() == 0
+    assert job.stores.overview.read().count() > 0
