@@ -63,10 +63,11 @@ def unenriched_events(records: DataFrame, identity: Sequence[str] = KAFKA_IDENTI
                       dedupe: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """Events before the province lookup, one per record.
 
-    Only the eight fields the events need are parsed. For Kafka records the
-    copies of a record collapse after this narrow projection; with
-    ``columns`` the projection keeps just the record key and those columns,
-    so the shuffle that removes copies carries only what a report reads.
+    Only the eight fields the events need are parsed (and the order id when
+    ``columns`` asks for ``order_id``). For Kafka records the copies of a
+    record collapse after this narrow projection; with ``columns`` the
+    projection keeps just the record's identity and those columns, so the
+    shuffle that removes copies carries only what a report reads.
     """
     with_order = columns is not None and "order_id" in columns
     fields = EVENT_FIELDS + ("orderId",) if with_order else EVENT_FIELDS
@@ -74,8 +75,9 @@ def unenriched_events(records: DataFrame, identity: Sequence[str] = KAFKA_IDENTI
         *event_fields(identity, order_id=with_order))
     if columns is not None:
         wanted = ["province_code" if c == "province" else c for c in columns]
+        keys = ["topic", "partition", "offset"] if dedupe else list(identity)
         events = events.select(*dict.fromkeys(
-            ["topic", "partition", "offset"] + [c for c in wanted if c in events.columns]))
+            c for c in keys + wanted if c in events.columns))
     if dedupe:
         events = distinct_records(events)
     return events
