@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topupflow.llm.tables import read_table, staged
@@ -23,13 +23,19 @@ from topupflow.llm.tables import read_table, staged
 SAMPLES_PER_RANGE = 40
 
 
+def text_bytes() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
+
+
+def record_key() -> Column:
+    """The 63-bit ordering key: the text's checksum, then a hash of the document id."""
+    return F.shiftleft(F.crc32(text_bytes()), 31).bitwiseOR(F.xxhash64("doc_id").bitwiseAND(F.lit(2**31 - 1)))
+
+
 def record_sizes(documents: DataFrame) -> DataFrame:
-    """doc_id, size in bytes plus one, checksum, and the 63-bit ordering key."""
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    sized = documents.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-                             F.crc32(text).alias("text_crc32"))
-    return sized.withColumn("key", F.shiftleft("text_crc32", 31).bitwiseOR(
-        F.xxhash64("doc_id").bitwiseAND(F.lit(2**31 - 1))))
+    """doc_id, size in bytes plus one, ordering key and checksum."""
+    return documents.select("doc_id", (F.octet_length(text_bytes()) + 1).cast("long").alias("size"),
+                            record_key().alias("key")).withColumn("text_crc32", F.shiftright("key", 31))
 
 
 def sample_splitters(records: DataFrame, n_ranges: int, total_bytes: int) -> np.ndarray:
@@ -46,13 +52,8 @@ def sample_splitters(records: DataFrame, n_ranges: int, total_bytes: int) -> np.
     return np.unique(keys[places]) if len(keys) else keys
 
 
-def shard_documents(documents: DataFrame, n_shards: int = 8, records_per_range: int = 20_000) -> DataFrame:
-    """Put every document into one of ``n_shards`` shards of near-equal bytes.
-
-    Returns doc_id, size, text_crc32, law, shard, slot (the place in the shard,
-    from 0 without gaps) and grown_shard, which is null as sizes, not keys
-    alone, decide. Null texts have size 1. Repeated rows are placed one by one.
-    """
+def place_records(documents: DataFrame, n_shards: int, records_per_range: int) -> DataFrame:
+    """Each record's shard, and its place in the order of all records."""
     records = staged(record_sizes(documents), "record-sizes")
     rows, total = records.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     splitters = sample_splitters(records, max(n_shards, math.ceil(rows / records_per_range)), total)
@@ -70,17 +71,40 @@ def shard_documents(documents: DataFrame, n_shards: int = 8, records_per_range:
     inside = Window.partitionBy("range").orderBy("key", "doc_id", "size")
     running = inside.rowsBetween(Window.unboundedPreceding, -1)
     position = F.col("bytes_before") + F.coalesce(F.sum("size").over(running), F.lit(0))
-    placed = staged(
+    return staged(
         ranged.join(ranges, "range").select(
-            "doc_id", "size", "text_crc32",
+            "doc_id", "size", "text_crc32", "key",
             F.least(F.lit(n_shards - 1), F.floor(position * n_shards / F.lit(max(1, total)))).cast("int").alias("shard"),
             (F.col("rows_before") + F.row_number().over(inside) - 1).alias("place")), "placed-records")
+
+
+def shard_documents(documents: DataFrame, n_shards: int = 8, records_per_range: int = 20_000) -> DataFrame:
+    """Put every document into one of ``n_shards`` shards of near-equal bytes.
+
+    Returns doc_id, size, text_crc32, law, shard, slot (the place in the shard,
+    from 0 without gaps) and grown_shard, which is null as sizes, not keys
+    alone, decide. Null texts have size 1. Repeated rows are placed one by one.
+    """
+    placed = place_records(documents, n_shards, records_per_range)
     first = placed.groupBy("shard").agg(F.min("place").alias("first_place"))
     return placed.join(F.broadcast(first), "shard").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         (F.col("place") - F.col("first_place")).alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
+def with_shard(documents: DataFrame, n_shards: int = 8, records_per_range: int = 20_000) -> DataFrame:
+    """The documents with all their columns and their ``shard``.
+
+    The text is not moved: a record's key is compared with the first key of each
+    shard. Rows that repeat both id and text share a shard. A column that was
+    already named ``shard`` is replaced.
+    """
+    placed = place_records(documents, n_shards, records_per_range)
+    borders = [key for _, key in sorted(placed.groupBy("shard").agg(F.min("key")).collect())[1:]]
+    numbers = sum((F.when(record_key() >= border, 1).otherwise(0) for border in borders), F.lit(0))
+    return documents.withColumn("shard", numbers)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard among eight of near-equal bytes, and its place there."""
     return shard_documents(read_table(spark, data_dir, "documents"))

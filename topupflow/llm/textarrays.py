@@ -101,8 +101,8 @@ class TextBlock:
 
 
 def text_blocks(batch: pa.RecordBatch, column: str = "text", fold_case: bool = True,
-                block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    """Split a batch into blocks of whole texts of about ``block_bytes`` at most.
+                block_bytes: int = BLOCK_BYTES, max_texts: int = 1 << 16) -> Iterator[TextBlock]:
+    """Split a batch into blocks of whole texts, of ``block_bytes`` and ``max_texts`` at most.
 
     A longer text is a block of its own. Null texts count as empty.
     """
@@ -117,7 +117,7 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text", fold_case: bool = T
     at = 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + block_bytes, "right")) - 1)
-        to = min(to, len(texts))
+        to = min(to, at + max_texts, len(texts))
         yield TextBlock(offsets[at: to + 1] - offsets[at], data[offsets[at]: offsets[to]],
                         slice(at, to), fold_case)
         at = to
