@@ -14,8 +14,9 @@ sets of whole texts.
 
 Equal sets are first folded into one. Within a band's bucket, all members are
 compared with one hub, the member that shares most buckets with others. Only
-members that are then still in different groups are compared with each other,
-so a large group of copies costs as many comparisons as it has members.
+members that are then still in different groups are compared with each other:
+first by longer sketches, which tell an overlap of 75 % from one of 65 % with
+near certainty, then on their full sets.
 """
 
 from __future__ import annotations
@@ -37,6 +38,11 @@ SIMILARITY_PERCENT = 75
 # A link at 75 % shares one of 64 bands of 6 with a chance above 0.999996.
 BANDS, BAND_ROWS = 64, 6
 PLACES = BANDS * BAND_ROWS
+# One bit of each of so many coordinates. Two sets with an overlap of s agree in
+# a share of (1 + s) / 2 of them; 84.5 % is four standard deviations below what
+# a link at 75 % gives.
+LONG_PLACES = 2048
+LEAST_EQUAL_BITS = round(0.845 * LONG_PLACES)
 _UNFILLED = np.uint64(2**64 - 1)
 
 
@@ -49,18 +55,18 @@ def shingle_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[at], owners[at], keys
 
 
-def sketch_sets(hashes: np.ndarray, owners: np.ndarray, n_sets: int) -> np.ndarray:
-    """Fast similarity sketches, one row of ``PLACES`` coordinates per set."""
-    sketches = np.full((n_sets, PLACES), _UNFILLED)
+def sketch_sets(hashes: np.ndarray, owners: np.ndarray, n_sets: int, n_places: int = PLACES) -> np.ndarray:
+    """Fast similarity sketches, one row of ``n_places`` coordinates per set."""
+    sketches = np.full((n_sets, n_places), _UNFILLED)
     flat, owners = sketches.ravel(), owners.astype(np.int64)
-    for step in range(2 * PLACES):
+    for step in range(2 * n_places):
         drawn = mix(hashes + np.uint64((step + 1) * 0x9E3779B97F4A7C15 & (2**64 - 1)))
-        if step < PLACES:
-            places = ((drawn >> np.uint64(40)) * np.uint64(PLACES) >> np.uint64(24)).astype(np.int64)
+        if step < n_places:
+            places = ((drawn >> np.uint64(40)) * np.uint64(n_places) >> np.uint64(24)).astype(np.int64)
         else:
-            places = step - PLACES
+            places = step - n_places
         values = np.uint64(step << 40) | drawn & np.uint64(2**40 - 1)
-        np.minimum.at(flat, owners * PLACES + places, values)
+        np.minimum.at(flat, owners * n_places + places, values)
         # Later values are larger and change no filled place, so an occasional look suffices.
         if step < 4 or step % 8 == 0:
             unfilled = (sketches == _UNFILLED).any(axis=1)[owners]
@@ -101,6 +107,23 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
         sketched, "doc_id long, n_shingles long, key_a long, key_b long, bands array<long>")
 
 
+def long_sketches(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``bits`` of a longer sketch for the listed documents."""
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch, max_texts=500):
+                hashes, owners, _ = shingle_sets(block)
+                coordinates = sketch_sets(hashes, owners, len(block), LONG_PLACES)
+                bits = np.packbits(mix(coordinates) >> np.uint64(63) == 1, axis=1).view(np.int64)
+                ends = np.arange(len(block) + 1, dtype=np.int32) * bits.shape[1]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(block.rows.start, len(block)),
+                     pa.ListArray.from_arrays(ends, pa.array(bits.ravel()))], ["doc_id", "bits"])
+
+    return (likely_listed(documents.select(F.col("doc_id").cast("long"), "text"), ids, "doc_id")
+            .join(ids, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(sketched, "doc_id long, bits array<long>"))
+
+
 def confirm_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets overlap enough."""
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
@@ -158,9 +181,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                .withColumn("apart", F.min("component").over(bucket) != F.max("component").over(bucket))
                .where("apart").select("band", "doc_id", "n_shingles", "component"))
     grouped = staged(grouped, "split-buckets")
-    left, right = (grouped.select("band", F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
-                                  F.col("component").alias(f"group_{x}")) for x in "ab")
-    rest = (left.join(right, "band").where("a < b and group_a != group_b and " + similar)
+    sketched = grouped.join(staged(long_sketches(documents, grouped.select("doc_id").distinct()), "long-sketches"),
+                            "doc_id")
+    left, right = (sketched.select("band", F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
+                                   F.col("component").alias(f"group_{x}"), F.col("bits").alias(f"bits_{x}"))
+                   for x in "ab")
+    equal_bits = " + ".join(f"bit_count(~(bits_a[{k}] ^ bits_b[{k}]))" for k in range(LONG_PLACES // 64))
+    rest = (left.join(right, "band")
+            .where(f"a < b and group_a != group_b and {similar} and {equal_bits} >= {LEAST_EQUAL_BITS}")
             .select("a", "b").distinct().join(spokes, ["a", "b"], "left_anti"))
     more = staged(confirm_links(staged(rest, "cross-pairs"), documents), "cross-links")
 

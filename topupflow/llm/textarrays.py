@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -53,7 +53,7 @@ _FOLDED_BYTES = _EXACT_BYTES.copy()
 _FOLDED_BYTES[0x41:0x5B] = _EXACT_BYTES[0x61:0x7B]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     base = np.full(size, _BASE & (2**64 - 1), np.uint64)
     inverse = np.full(size, pow(_BASE, -1, 2**64), np.uint64)
@@ -70,7 +70,7 @@ class TextBlock:
 
     def __init__(self, starts: np.ndarray, data: np.ndarray, rows: slice, fold_case: bool = True):
         self.starts, self.data, self.rows = starts, data, rows
-        size = 1 << max(16, int(len(data)).bit_length())
+        size = 1 << max(20, int(len(data)).bit_length())
         powers, self._inverse = _powers(size)
         values = (_FOLDED_BYTES if fold_case else _EXACT_BYTES)[data]
         values *= powers[: len(data)]
