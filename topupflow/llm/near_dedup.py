@@ -181,14 +181,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                .withColumn("apart", F.min("component").over(bucket) != F.max("component").over(bucket))
                .where("apart").select("band", "doc_id", "n_shingles", "component"))
     grouped = staged(grouped, "split-buckets")
-    sketched = grouped.join(staged(long_sketches(documents, grouped.select("doc_id").distinct()), "long-sketches"),
-                            "doc_id")
+    codes = sketches.select("doc_id", F.expr("transform(bands, x -> cast(x as int))").alias("codes"))
+    apart = grouped.select("doc_id").distinct()
+    longer = staged(long_sketches(documents, apart).join(codes, "doc_id").dropDuplicates(["doc_id"]), "long-sketches")
+    sketched = grouped.join(longer, "doc_id")
     left, right = (sketched.select("band", F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
-                                   F.col("component").alias(f"group_{x}"), F.col("bits").alias(f"bits_{x}"))
+                                   F.col("component").alias(f"group_{x}"), F.col("bits").alias(f"bits_{x}"),
+                                   F.col("codes").alias(f"codes_{x}"))
                    for x in "ab")
     equal_bits = " + ".join(f"bit_count(~(bits_a[{k}] ^ bits_b[{k}]))" for k in range(LONG_PLACES // 64))
     rest = (left.join(right, "band")
-            .where(f"a < b and group_a != group_b and {similar} and {equal_bits} >= {LEAST_EQUAL_BITS}")
+            .where(f"a < b and group_a != group_b and {similar} and {equal_bits} >= {LEAST_EQUAL_BITS}"
+                   # Of the buckets that two members share, only one reports them.
+                   " and array_intersect(codes_a, codes_b)[0] = cast(band as int)")
             .select("a", "b").distinct().join(spokes, ["a", "b"], "left_anti"))
     more = staged(confirm_links(staged(rest, "cross-pairs"), documents), "cross-links")
 
