@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from topupflow.session import checkpoint_root
 
 
+# Rows that a Python worker receives at once. Texts are long: Spark's default of
+# 10,000 rows would hold tens of megabytes several times over in every task.
+BATCH_ROWS = 1000
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder; also sets the session to batches fit for long texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
