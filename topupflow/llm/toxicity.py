@@ -74,16 +74,15 @@ def score_texts(batch: pa.RecordBatch, model: ToxicityModel, table: np.ndarray)
 
 
 def fit_risk(values: np.ndarray, rows: np.ndarray, columns: np.ndarray, positive: np.ndarray,
-             n_columns: int, prior: float, steps: int = 300, rate: float = 0.05
+             unlabelled: np.ndarray, n_columns: int, prior: float, steps: int = 300, rate: float = 0.05
              ) -> tuple[np.ndarray, float]:
     """Minimise the non-negative positive-unlabelled risk of a linear classifier.
 
-    The sparse matrix is given by ``values`` at (``rows``, ``columns``);
-    ``positive`` marks confirmed rows, all others are unlabelled. The loss is
-    the sigmoid loss and the steps are Adam's.
+    The sparse matrix is given by ``values`` at (``rows``, ``columns``). A row of
+    the unlabelled sample may also be a confirmed one. The loss is the sigmoid
+    loss and the steps are Adam's.
     """
-    n, unlabelled = len(positive), ~positive
-    n_pos, n_unl = max(1, positive.sum()), max(1, unlabelled.sum())
+    n, n_pos, n_unl = len(positive), max(1, positive.sum()), max(1, unlabelled.sum())
     weights = np.append(np.full(n_columns, 0.1), -2.0)
     mean, square = np.zeros(n_columns + 1), np.zeros(n_columns + 1)
     for step in range(1, steps + 1):
@@ -91,11 +90,8 @@ def fit_risk(values: np.ndarray, rows: np.ndarray, columns: np.ndarray, positive
         chance = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
         slope = chance * (1 - chance)
         negative_risk = chance[unlabelled].sum() / n_unl - prior * chance[positive].sum() / n_pos
-        pull = np.where(positive, -prior * slope / n_pos, slope / n_unl)
-        if negative_risk >= 0:
-            pull = pull - np.where(positive, prior * slope / n_pos, 0)
-        else:
-            pull = np.where(positive, prior * slope / n_pos, -slope / n_unl)
+        on_positive, on_unlabelled = prior * slope * positive / n_pos, slope * unlabelled / n_unl
+        pull = on_unlabelled - 2 * on_positive if negative_risk >= 0 else on_positive - on_unlabelled
         gradient = np.append(np.bincount(columns, values * pull[rows], n_columns)
                              + 1e-5 * weights[:-1], pull.sum())
         mean = 0.9 * mean + 0.1 * gradient
@@ -106,7 +102,9 @@ def fit_risk(values: np.ndarray, rows: np.ndarray, columns: np.ndarray, positive
 
 def training_sample(documents: DataFrame, labels: DataFrame, max_positive: int, max_unlabelled: int
                     ) -> DataFrame:
-    """Text and a ``positive`` flag of at most so many confirmed and other documents.
+    """Text of at most so many confirmed documents and of an unlabelled sample of all.
+
+    The flags ``positive`` and ``unlabelled`` say which; a document can be both.
 
     Both are picked by a hash of the document id, so a rerun picks the same.
     The list of picked ids is bounded by the two parameters and is broadcast.
@@ -114,12 +112,12 @@ def training_sample(documents: DataFrame, labels: DataFrame, max_positive: int,
     def picked(ids: DataFrame, most: int, positive: bool) -> DataFrame:
         return (ids.where("doc_id is not null").select("doc_id").distinct()
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-                .withColumn("positive", F.lit(positive)))
+                .select("doc_id", F.lit(positive).alias("positive"), F.lit(not positive).alias("unlabelled")))
 
     confirmed = picked(labels.where("toxic = 1"), max_positive, True)
     ids = (confirmed.union(picked(documents, max_unlabelled, False))
-           .groupBy("doc_id").agg(F.max("positive").alias("positive")))
-    return documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "positive")
+           .groupBy("doc_id").agg(F.max("positive").alias("positive"), F.max("unlabelled").alias("unlabelled")))
+    return documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").drop("doc_id")
 
 
 def train(documents: DataFrame, labels: DataFrame, max_positive: int = 20_000,
@@ -137,28 +135,28 @@ def train(documents: DataFrame, labels: DataFrame, max_positive: int = 20_000,
         counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
         seen = np.zeros(2, np.int64)
         for batch in batches:
-            positive = batch.column("positive").to_numpy(zero_copy_only=False).astype(bool)
-            seen += [positive.sum(), (~positive).sum()]
+            members = [batch.column(c).to_numpy(zero_copy_only=False).astype(bool) for c in ("positive", "unlabelled")]
+            seen += [m.sum() for m in members]
             for block in text_blocks(batch):
                 buckets, owners, _ = word_features(block)
                 pairs = np.unique(owners << BUCKET_BITS | buckets)
-                toxic = positive[block.rows][pairs >> BUCKET_BITS]
                 buckets = pairs & ((1 << BUCKET_BITS) - 1)
-                for k, part in enumerate((buckets[toxic], buckets[~toxic])):
-                    counts[k] += np.bincount(part, minlength=1 << BUCKET_BITS).astype(np.int32)
+                for k, member in enumerate(members):
+                    part, times = np.unique(buckets[member[block.rows][pairs >> BUCKET_BITS]], return_counts=True)
+                    counts[k, part] += times.astype(np.int32)
         found = np.flatnonzero(counts.any(axis=0))
         # Bucket -1 carries the number of documents.
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(found, -1)), *(pa.array(np.append(counts[k][found], seen[k]).astype(np.int64))
-                                               for k in range(2))], ["bucket", "toxic", "other"])
+                                               for k in range(2))], ["bucket", "toxic", "any"])
 
-    counted = (sample.mapInArrow(count_features, "bucket long, toxic long, other long")
-               .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
+    counted = (sample.mapInArrow(count_features, "bucket long, toxic long, any long")
+               .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("any").alias("any")))
     common = counted.where("toxic >= 3")
     totals = F.broadcast(counted.where("bucket = -1").select(
-        F.col("toxic").alias("n_toxic"), F.col("other").alias("n_other")))
+        F.col("toxic").alias("n_toxic"), F.col("any").alias("n_any")))
     lift = (F.log((F.col("toxic") + 0.5) / (F.col("n_toxic") + 1))
-            - F.log((F.col("toxic") + F.col("other") + 0.5) / (F.col("n_toxic") + F.col("n_other") + 1)))
+            - F.log((F.col("any") + 0.5) / (F.col("n_any") + 1)))
     chosen = (common.where("bucket >= 0").join(totals).select("bucket", "toxic", lift.alias("lift"))
               .where("lift > 1").orderBy(F.desc(F.col("lift") * F.sqrt("toxic")), "bucket")
               .limit(max_features).toPandas())
@@ -180,16 +178,19 @@ def train(documents: DataFrame, labels: DataFrame, max_positive: int = 20_000,
                 values = (times * lifts[columns] * _damping(counts)[rows]).astype(np.float32)
                 ends = np.searchsorted(rows, np.arange(len(block) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("positive").slice(block.rows.start, len(block)),
+                    [*(batch.column(c).slice(block.rows.start, len(block)) for c in ("positive", "unlabelled")),
                      pa.ListArray.from_arrays(ends, pa.array(columns.astype(np.int32))),
-                     pa.ListArray.from_arrays(ends, pa.array(values))], ["positive", "columns", "values"])
+                     pa.ListArray.from_arrays(ends, pa.array(values))],
+                    ["positive", "unlabelled", "columns", "values"])
 
-    rows = sample.mapInArrow(vectors, "positive boolean, columns array<int>, values array<float>").toArrow()
+    rows = sample.mapInArrow(vectors, "positive boolean, unlabelled boolean, columns array<int>, values array<float>"
+                             ).toArrow()
     columns = rows.column("columns").combine_chunks()
     weights, bias = fit_risk(
         rows.column("values").combine_chunks().flatten().to_numpy().astype(np.float64),
         np.repeat(np.arange(len(columns)), columns.value_lengths().to_numpy(zero_copy_only=False)),
-        columns.flatten().to_numpy(), rows.column("positive").to_numpy().astype(bool), len(buckets), prior)
+        columns.flatten().to_numpy(), *(rows.column(c).to_numpy().astype(bool) for c in ("positive", "unlabelled")),
+        len(buckets), prior)
     return ToxicityModel(buckets, weights * lifts, bias)
 
 
