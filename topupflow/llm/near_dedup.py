@@ -181,7 +181,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                .withColumn("apart", F.min("component").over(bucket) != F.max("component").over(bucket))
                .where("apart").select("band", "doc_id", "n_shingles", "component"))
     grouped = staged(grouped, "split-buckets")
-    codes = sketches.select("doc_id", F.expr("transform(bands, x -> cast(x as int))").alias("codes"))
+    codes = sketches.select("doc_id", F.expr("transform(bands, x -> cast(x >> 32 as int))").alias("codes"))
     apart = grouped.select("doc_id").distinct()
     longer = staged(long_sketches(documents, apart).join(codes, "doc_id").dropDuplicates(["doc_id"]), "long-sketches")
     sketched = grouped.join(longer, "doc_id")
@@ -193,7 +193,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rest = (left.join(right, "band")
             .where(f"a < b and group_a != group_b and {similar} and {equal_bits} >= {LEAST_EQUAL_BITS}"
                    # Of the buckets that two members share, only one reports them.
-                   " and array_intersect(codes_a, codes_b)[0] = cast(band as int)")
+                   " and array_intersect(codes_a, codes_b)[0] = cast(band >> 32 as int)")
             .select("a", "b").distinct().join(spokes, ["a", "b"], "left_anti"))
     more = staged(confirm_links(staged(rest, "cross-pairs"), documents), "cross-links")
 
