@@ -100,9 +100,11 @@ def with_shard(documents: DataFrame, n_shards: int = 8, records_per_range: int =
     already named ``shard`` is replaced.
     """
     placed = place_records(documents, n_shards, records_per_range)
-    borders = [key for _, key in sorted(placed.groupBy("shard").agg(F.min("key")).collect())[1:]]
-    numbers = sum((F.when(record_key() >= border, 1).otherwise(0) for border in borders), F.lit(0))
-    return documents.withColumn("shard", numbers)
+    number, last = F.lit(0), 0
+    # A shard can be empty where one text is larger than a shard's share.
+    for shard, first_key in sorted(placed.groupBy("shard").agg(F.min("key")).collect()):
+        number, last = number + F.when(record_key() >= first_key, shard - last).otherwise(0), shard
+    return documents.withColumn("shard", number)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
