@@ -213,3 +213,16 @@ def test_empty_input_sets_no_overview_key(spark):
     from topupflow.sinks.serving import overview_updates
     events = _events(spark, [])
     assert overview_updates(reports.business_overview(events)).count() == 0
+
+
+def test_a_trailing_newline_spoils_fees_and_times(spark):
+    from topupflow.functions.expressions import FEE_PATTERN, TIME_PATTERN
+    row = spark.createDataFrame([("100", "100\n", "2" * 17, "2" * 17 + "\n")], "a string, b string, c string, d string")
+    assert tuple(row.selectExpr(f"a rlike r'{FEE_PATTERN}'", f"b rlike r'{FEE_PATTERN}'", f"c rlike r'{TIME_PATTERN}'",
+                                f"d rlike r'{TIME_PATTERN}'").first()) == (True, False, True, False)
+
+
+def test_nested_repeated_keys_keep_their_line_in_the_profile(spark):
+    from topupflow.operators.profile import schema_profile
+    lines = spark.createDataFrame([('{"a":{"x":1,"x":2},"b":1}',)], "value string")
+    assert {r["field"]: r["data_type"] for r in schema_profile(lines).collect()} == {"a": "string", "b": "bigint"}

@@ -64,11 +64,22 @@ def _expected(spark, rows):
 
 def _run(spark, job, landing):
     query = job.start(read_landed_stream(spark, landing, max_files_per_trigger=1),
-                      available_now=True)
+                      available_now=True, landed=True)
     query.awaitTermination()
     assert query.exception() is None
 
 
+def test_copies_and_reversed_offsets_count_once(spark):
+    root = new_work_dir(spark, "reversed")
+    rows = _rows(1, 60)
+    for name, part in (("1", rows[40:]), ("2", rows[20:45]), ("3", rows[:20]), ("4", rows[30:50])):
+        _stage(spark, f"{root}/landing", part, name)
+    job = LiveReports(spark, dimension(spark, LINES), f"{root}/checkpoint",
+                      ServingStores.at(spark, f"{root}/stores"))
+    _run(spark, job, f"{root}/landing")
+    assert sorted(map(tuple, job.report_rows().collect())) == sorted(map(tuple, _expected(spark, rows).collect()))
+
+
 def test_live_job_equals_batch_and_survives_restart(spark):
     root = new_work_dir(spark, "stream-test")
     landing = f"{root}/landing"

@@ -1,13 +1,13 @@
 """Column expressions shared by batch and streaming jobs."""
 
 from topupflow.functions.expressions import (
-    decode_payload, parse_json_object, fee_fen, fee_is_valid, time_millis,
+    parse_json_object, fee_fen, fee_is_valid, time_millis,
     time_is_invalid, request_hour, is_order, is_recharge, pane_start,
     tick_after,
 )
 
 __all__ = [
-    "decode_payload", "parse_json_object", "fee_fen", "fee_is_valid",
+    "parse_json_object", "fee_fen", "fee_is_valid",
     "time_millis", "time_is_invalid", "request_hour", "is_order",
     "is_recharge", "pane_start", "tick_after",
 ]

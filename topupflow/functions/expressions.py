@@ -36,9 +36,9 @@ STRICT_JSON_OPTIONS = {
 
 # A fee is an optional sign and decimal digits, spaces around allowed; it
 # must also fit in 64 bits, which the cast checks.
-FEE_PATTERN = r"^ *[+-]?[0-9]+ *$"
+FEE_PATTERN = r"\A *[+-]?[0-9]+ *\z"
 # A request time is exactly 17 digits, yyyyMMddHHmmssSSS.
-TIME_PATTERN = r"^[0-9]{17}$"
+TIME_PATTERN = r"\A[0-9]{17}\z"
 # The 17 digits with a dot before the milliseconds and the zone offset
 # appended, which is how Spark's parser reads them reliably.
 DOTTED_TIME_FORMAT = "yyyyMMddHHmmss.SSSXXX"
@@ -53,11 +53,6 @@ def parse_schema(fields: Sequence[str]) -> T.StructType:
         + [T.StructField(CORRUPT_COLUMN, T.StringType())])
 
 
-def decode_payload(value: Column) -> Column:
-    """Binary payload as UTF-8 text; each invalid byte sequence becomes U+FFFD."""
-    return F.make_valid_utf8(value.cast("string"))
-
-
 def parse_json_object(text: Column, fields: Sequence[str]) -> Column:
     """Struct of the named top-level fields of a JSON object text.
 

@@ -20,25 +20,13 @@ from topupflow.sources.logfiles import log_file_scan
 class TopupData:
     """Tables of one data folder: the landed topic, log files, dimension, ledger.
 
-    Creating it for a folder already opened in the same application returns
-    the same object, so the dimension's size and the topic's time span are
-    measured once per application rather than once per job.
+    Each job opens the folder anew, so records that landed since the last job
+    count and move the default tick.
     """
 
-    _opened: dict[tuple[str, str], "TopupData"] = {}
-
-    def __new__(cls, spark: SparkSession, data_dir: str):
-        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-        found = cls._opened.get(key)
-        if found is None or found.spark is not spark:
-            found = super().__new__(cls)
-            found.spark = spark
-            found.data_dir = data_dir
-            cls._opened[key] = found
-        return found
-
     def __init__(self, spark: SparkSession, data_dir: str):
-        pass
+        self.spark = spark
+        self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name)

@@ -44,17 +44,28 @@ class _Files:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(folder)]
 
+    def has_content(self, *parts: str) -> bool:
+        path = self.path(*parts)
+        return self._fs.exists(path) and self._fs.getFileStatus(path).getLen() > 0
+
     def write_text(self, text: str, *parts: str) -> bool:
-        """Create a file with ``text``; False if it already exists."""
+        """Create a file with ``text`` at once; False if it already exists.
+
+        The text is written under another name and then renamed, so a crash
+        never leaves a file without its text under the final name.
+        """
         target = self.path(*parts)
-        if self._fs.exists(target):
+        if self.has_content(*parts):
             return False
-        stream = self._fs.create(target, False)
+        # An empty file of that name is a commit that never finished: fill it.
+        empty = self._fs.exists(target)
+        unfinished = target if empty else self.path(*parts[:-1], f"_{parts[-1]}-{uuid.uuid4().hex[:8]}")
+        stream = self._fs.create(unfinished, empty)
         try:
             stream.write(bytearray(text.encode("utf-8")))
         finally:
             stream.close()
-        return True
+        return empty or bool(self._fs.rename(unfinished, target))
 
     def delete(self, *parts: str) -> None:
         self._fs.delete(self.path(*parts), True)
@@ -77,11 +88,6 @@ class _Files:
         return lines[0] if lines else ""
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system holds it."""
-    return _Files(spark, path).exists()
-
-
 class KeyedStore:
     """A keyed table with atomic, replay-safe versions under ``path``."""
 
@@ -98,14 +104,15 @@ class KeyedStore:
 
     def versions(self) -> list[int]:
         """Committed version numbers, ascending."""
-        return sorted(int(n) for n in self._files.list_names(COMMITS) if n.isdigit())
+        return sorted(int(n) for n in self._files.list_names(COMMITS)
+                      if n.isdigit() and self._files.has_content(COMMITS, n))
 
     def latest_version(self, at_most: int | None = None) -> int | None:
         found = [v for v in self.versions() if at_most is None or v <= at_most]
         return found[-1] if found else None
 
     def is_committed(self, version: int) -> bool:
-        return self._files.exists(COMMITS, f"{version:020d}")
+        return self._files.has_content(COMMITS, f"{version:020d}")
 
     def read(self, version: int | None = None) -> DataFrame:
         """Rows of a committed version (default: latest); empty before any write."""
@@ -145,8 +152,10 @@ class KeyedStore:
     def forget_before(self, version: int) -> None:
         """Remove versions older than ``version`` that this object wrote in
         this run: the commit marker first, so no reader finds a marker
-        without its rows. Versions from earlier runs are left alone."""
-        for old in sorted(v for v in self._made if v < version):
+        without its rows. Versions from earlier runs are left alone, and so is
+        the newest one, which idle batches may not have rewritten for long."""
+        newest = self.latest_version()
+        for old in sorted(v for v in self._made if v < version and v != newest):
             self._files.delete(COMMITS, f"{old:020d}")
             self._files.delete(self._made.pop(old))
 

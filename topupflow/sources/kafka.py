@@ -8,6 +8,7 @@ consumer here counts it once.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,29 +73,34 @@ def kafka_log_source(records: DataFrame, ledger: DataFrame | None,
     return distinct_records(rows)
 
 
-def starting_offsets_option(next_offsets: DataFrame, topic: str = DEFAULT_TOPIC) -> str:
+def starting_offsets_option(next_offsets: DataFrame, partitions: Iterable[int],
+                            topic: str = DEFAULT_TOPIC) -> str:
     """``startingOffsets`` JSON for the Kafka source, from ``resume_offsets`` rows.
 
-    Partitions without an entry start at the earliest offset (-2). The rows
-    are one per partition of the topic, so bringing them to the driver is
-    bounded by the topic's partition count.
+    The source wants an entry for every partition of the topic, so
+    ``partitions`` lists them all; those without a stored offset start at the
+    earliest (-2). The rows are one per partition, which bounds what reaches
+    the driver.
     """
-    offsets = {str(r["partition"]): int(r["next_offset"])
-               for r in next_offsets.where(F.col("topic") == topic).collect()}
-    return json.dumps({topic: offsets}) if offsets else "earliest"
+    stored = {int(r["partition"]): int(r["next_offset"])
+              for r in next_offsets.where(F.col("topic") == topic).collect()}
+    return json.dumps({topic: {str(p): stored.get(p, -2) for p in sorted(partitions)}})
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str,
                       topic: str = DEFAULT_TOPIC, starting_offsets: str = "earliest",
                       max_offsets_per_trigger: int | None = None,
-                      min_partitions: int | None = None) -> DataFrame:
+                      min_partitions: int | None = None,
+                      fail_on_data_loss: bool = True) -> DataFrame:
     """Subscribe to the live topic as a stream of envelope rows.
 
     Spark tracks consumed offsets in the query checkpoint and never commits
     them through the consumer, so consumer auto-commit stays off. The hot
     province fills one Kafka partition, so ``minPartitions`` (default: the
     cluster's task slots) lets Spark split a large partition's share of a
-    micro-batch over several tasks. Needs the spark-sql-kafka package.
+    micro-batch over several tasks. The query stops if records expired before
+    they were read, unless ``fail_on_data_loss`` is off. Needs the
+    spark-sql-kafka package.
     """
     slots = spark.sparkContext.defaultParallelism
     reader = (spark.readStream.format("kafka")
@@ -102,7 +108,7 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str,
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets)
               .option("minPartitions", str(min_partitions or slots))
-              .option("failOnDataLoss", "false"))
+              .option("failOnDataLoss", str(fail_on_data_loss).lower()))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return as_source_rows(reader.load())

@@ -25,13 +25,14 @@ def read_log_file_stream(spark: SparkSession, folder: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Non-blank lines of the text files arriving under ``folder``.
 
-    The text reader splits on ``\\n``, ``\\r\\n`` and ``\\r``, so a line's
-    trailing carriage return is already gone; blank lines are dropped.
+    Lines end at ``\\n`` alone; one trailing carriage return is dropped, while
+    one inside a line belongs to its record. Blank lines are dropped.
     """
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = (spark.readStream.format("text").option("recursiveFileLookup", "true")
+              .option("lineSep", "\n"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.load(folder)
+    lines = reader.load(folder).withColumn("value", F.regexp_replace("value", r"\r\z", ""))
     return (lines.where(~F.col("value").rlike(r"^\s*$"))
             .select(F.col("_metadata.file_path").alias("file_name"), "value"))
 
