@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupflow.llm.components import connected_components
@@ -159,16 +159,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("key_a", "key_b").agg(
         F.min("doc_id").alias("first_id"))
     first = sketches.join(sets.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id")
-    bucket = Window.partitionBy("band")
-    members = staged(
-        first.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-        .withColumn("others", F.count("*").over(bucket) - 1).where("others > 0"), "band-members")
+    # Buckets are summed up in each task and joined back, never gathered: a bucket
+    # that a third of all sets share is split over tasks by the skew join.
+    entries = first.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    shared = entries.groupBy("band").agg((F.count("*") - 1).alias("others")).where("others > 0")
+    members = staged(entries.join(shared, "band"), "band-members")
 
     similar = (f"100 * least(n_a, n_b) >= {SIMILARITY_PERCENT} * greatest(n_a, n_b)")
     contacts = members.groupBy("doc_id").agg(F.sum("others").alias("contacts"))
-    hub = F.max(F.struct("contacts", (-F.col("doc_id")).alias("minus_id"), F.col("n_shingles").alias("n"))).over(bucket)
+    known = members.join(contacts, "doc_id")
+    hubs = known.groupBy("band").agg(
+        F.max(F.struct("contacts", (-F.col("doc_id")).alias("minus_id"), F.col("n_shingles").alias("n"))).alias("hub"))
     spokes = staged(
-        members.join(contacts, "doc_id").withColumn("hub", hub)
+        known.join(hubs, "band")
         .select((-F.col("hub.minus_id")).alias("a"), F.col("doc_id").alias("b"),
                 F.col("hub.n").alias("n_a"), F.col("n_shingles").alias("n_b"))
         .where("a != b and " + similar).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -176,11 +179,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = staged(confirm_links(spokes, documents), "hub-links")
 
     groups = connected_components(links)
-    grouped = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .withColumn("component", F.coalesce("component", "doc_id"))
-               .withColumn("apart", F.min("component").over(bucket) != F.max("component").over(bucket))
-               .where("apart").select("band", "doc_id", "n_shingles", "component"))
-    grouped = staged(grouped, "split-buckets")
+    labelled = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                .select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+    split = (labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("band"))
+    grouped = staged(labelled.join(split, "band"), "split-buckets")
     codes = sketches.select("doc_id", F.expr("transform(bands, x -> cast(x >> 32 as int))").alias("codes"))
     apart = grouped.select("doc_id").distinct()
     longer = staged(long_sketches(documents, apart).join(codes, "doc_id").dropDuplicates(["doc_id"]), "long-sketches")
