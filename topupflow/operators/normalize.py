@@ -57,6 +57,7 @@ def event_fields(identity: Sequence[str], order_id: bool = False) -> list[Column
 TOTALS_COLUMNS = ("service_name", "fee_fen", "province", "hour", "result_code", "result_msg",
                   "reject_reason")
 WINDOW_COLUMNS = ("arrival_ts",) + TOTALS_COLUMNS
+OVERVIEW_COLUMNS = ("service_name", "fee_fen", "result_code", "result_msg", "reject_reason")
 
 
 def unenriched_events(records: DataFrame, identity: Sequence[str] = KAFKA_IDENTITY,

@@ -69,7 +69,7 @@ def business_totals_by_province_hour(events: DataFrame) -> DataFrame:
 def business_overview(events: DataFrame) -> DataFrame:
     """Exactly one row: order count, order amount (fen) and recharge count."""
     order = is_order()
-    return events.agg(
+    return business_events(events).agg(
         F.count_if(order).alias("order_count"),
         F.coalesce(F.sum(F.when(order, F.col("fee_fen"))), F.lit(0)).cast("bigint")
         .alias("order_amount_fen"),

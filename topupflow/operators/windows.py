@@ -19,6 +19,7 @@ from topupflow.functions.expressions import (
 )
 from topupflow.functions.fields import LAST_HOUR_SECONDS, LAST_MINUTE_SECONDS, PANE_SECONDS
 
+TICKS_PER_DAY = 86_400 // PANE_SECONDS
 PANE_MEASURES = ("order_count", "recharge_count", "recharge_amount_fen")
 
 
@@ -151,22 +152,27 @@ def every_tick(panes: DataFrame, first_tick: int, last_tick: int, seconds: int,
     enter and leave deltas over ticks. The value is constant between two
     delta ticks, so each constant segment that passes ``keep`` is expanded
     to its ticks only then: the work is proportional to panes plus output
-    rows, never panes times window length. Rows per province are bounded by
-    the time span, so the window over a hot province stays small.
+    rows, never panes times window length. The sums run per province and day,
+    so a long history spreads over many tasks; a pane whose windows reach past
+    midnight counts in both days.
     """
     width = seconds // PANE_SECONDS
     first, last = first_tick // PANE_MICROS, last_tick // PANE_MICROS
     p = pane_index(F.col("pane_start"))
-    enter = F.struct((p + 1).alias("tick"), *[F.col(m).alias(m) for m in PANE_MEASURES])
-    leave = F.struct((p + width + 1).alias("tick"), *[(-F.col(m)).alias(m) for m in PANE_MEASURES])
-    deltas = (panes.select("province", F.explode(F.array(enter, leave)).alias("d"))
-              .select("province", "d.*")
-              .repartition("province")
-              .groupBy("province", "tick")
+    days = F.sequence(F.floor((p + 1) / TICKS_PER_DAY), F.floor((p + width) / TICKS_PER_DAY))
+    day_start = F.col("day") * TICKS_PER_DAY
+    enter = F.struct(F.greatest(F.col("pane") + 1, day_start).alias("tick"),
+                     *[F.col(m).alias(m) for m in PANE_MEASURES])
+    leave = F.struct(F.least(F.col("pane") + width + 1, day_start + TICKS_PER_DAY).alias("tick"),
+                     *[(-F.col(m)).alias(m) for m in PANE_MEASURES])
+    deltas = (panes.select("province", p.alias("pane"), F.explode(days).alias("day"), *PANE_MEASURES)
+              .select("province", "day", F.explode(F.array(enter, leave)).alias("d"))
+              .select("province", "day", "d.*")
+              .repartition("province", "day")
+              .groupBy("province", "day", "tick")
               .agg(*[F.sum(m).alias(m) for m in PANE_MEASURES]))
-    by_tick = Window.partitionBy("province").orderBy("tick")
-    running = Window.partitionBy("province").orderBy("tick").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    by_tick = Window.partitionBy("province", "day").orderBy("tick")
+    running = by_tick.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     segments = deltas.select(
         "province", "tick", F.lead("tick").over(by_tick).alias("next_tick"),
         *[F.sum(m).over(running).cast("bigint").alias(m) for m in PANE_MEASURES])
@@ -202,21 +208,19 @@ def unmatched_orders(events: DataFrame, as_of: int, seconds: int = LAST_HOUR_SEC
     no successful recharge that arrived before ``as_of``.
 
     The matched counterpart of ``failed_by_province``, which only subtracts
-    counts. Both sides are aggregated by order id before they meet (orders
-    per (order id, province), recharged ids once each), with the map-side
-    step collapsing repeated ids inside each task, so even an id shared by a
-    third of all records reaches the anti-join as one row per province. An
-    order without an id cannot be matched and counts as unmatched.
+    counts. Recharges of all time are cut to the window's order ids before
+    anything else, so only those few are made distinct. Both sides are
+    aggregated by order id before they meet, so even an id shared by a third
+    of all records reaches the join as one row per province. An order without
+    an id cannot be matched and counts as unmatched.
     """
     orders = (events.where(in_window(as_of, seconds) & is_order())
               .groupBy("order_id", "province").agg(F.count(F.lit(1)).alias("orders")))
     recharged = (events.where(is_recharge() & (F.col("arrival_ts") < F.timestamp_micros(F.lit(as_of)))
                               & F.col("order_id").isNotNull() & (F.col("order_id") != ""))
-                 .select("order_id").distinct())
-    unmatched = orders.join(recharged, "order_id", "left_anti").groupBy("province").agg(
-        F.sum("orders").alias("unmatched"))
-    return (orders.groupBy("province").agg(F.sum("orders").cast("bigint").alias("order_count"))
-            .join(unmatched, "province", "left")
-            .select("province", "order_count",
-                    F.coalesce(F.col("unmatched"), F.lit(0)).cast("bigint")
-                    .alias("unmatched_count")))
+                 .select("order_id").join(orders.select("order_id"), "order_id", "left_semi")
+                 .distinct().withColumn("settled", F.lit(True)))
+    still_open = F.when(F.col("settled").isNull(), F.col("orders")).otherwise(0)
+    return (orders.join(recharged, "order_id", "left").groupBy("province")
+            .agg(F.sum("orders").cast("bigint").alias("order_count"),
+                 F.sum(still_open).cast("bigint").alias("unmatched_count")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topupflow.functions.fields import TOP_N
 from topupflow.operators import reports
-from topupflow.operators.normalize import TOTALS_COLUMNS, timed_requests
+from topupflow.operators.normalize import OVERVIEW_COLUMNS, TOTALS_COLUMNS, timed_requests
 from topupflow.plans.data import EVENTS_CTES_SQL, TopupData
 
 
@@ -32,7 +32,7 @@ def service_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count, order amount and recharge count, as one row."""
-    return reports.business_overview(TopupData(spark, data_dir).events(columns=TOTALS_COLUMNS))
+    return reports.business_overview(TopupData(spark, data_dir).plain_events(OVERVIEW_COLUMNS))
 
 
 def business_totals_by_province_hour(spark: SparkSession, data_dir: str) -> DataFrame:
