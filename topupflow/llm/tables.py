@@ -11,7 +11,7 @@ from topupflow.session import checkpoint_root
 
 # Rows that a Python worker receives at once. Texts are long: Spark's default of
 # 10,000 rows would hold tens of megabytes several times over in every task.
-BATCH_ROWS = 1000
+BATCH_ROWS = 500
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

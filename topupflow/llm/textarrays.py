@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -70,7 +70,7 @@ class TextBlock:
 
     def __init__(self, starts: np.ndarray, data: np.ndarray, rows: slice, fold_case: bool = True):
         self.starts, self.data, self.rows = starts, data, rows
-        size = 1 << max(20, int(len(data)).bit_length())
+        size = max(BLOCK_BYTES, 1 << int(len(data)).bit_length())
         powers, self._inverse = _powers(size)
         values = (_FOLDED_BYTES if fold_case else _EXACT_BYTES)[data]
         values *= powers[: len(data)]
