@@ -9,14 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from topupflow.session import checkpoint_root
 
 
-# Rows that a Python worker receives at once. Texts are long: Spark's default of
-# 10,000 rows would hold tens of megabytes several times over in every task.
-BATCH_ROWS = 500
+# What a task reads and hands to a Python worker at once. Texts are long: Spark's
+# defaults of thousands of rows would hold tens of megabytes several times over.
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 500,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 1 << 21,
+    "spark.sql.parquet.columnarReaderBatchSize": 500,
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder; also sets the session to batches fit for long texts."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    for setting, value in BATCH_SETTINGS.items():
+        spark.conf.set(setting, value)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
