@@ -11,6 +11,7 @@ from topupflow.operators.normalize import file_events, normalize_events
 from topupflow.session import new_work_dir
 from topupflow.sinks import serving
 from topupflow.sinks.serving import ServingStores
+from topupflow.sinks.store import HadoopFiles
 from topupflow.sources.kafka import KAFKA_ENVELOPE_SCHEMA, read_landed_stream
 from topupflow.streaming.files import FileReplayReports, read_log_file_stream
 from topupflow.streaming.live import LiveReports
@@ -90,13 +91,15 @@ def test_live_job_equals_batch_and_survives_restart(spark):
     job = LiveReports(spark, dimension(spark, LINES), f"{root}/checkpoint",
                       ServingStores.at(spark, f"{root}/stores"))
     _run(spark, job, landing)
+    # As if the job had crashed after writing its stores: the query runs its last batch again.
+    HadoopFiles(spark, f"{root}/checkpoint/source").delete("commits", "1")
     _stage(spark, landing, rows[40:60] + rows[80:], "c")
     restarted = LiveReports(spark, dimension(spark, LINES), f"{root}/checkpoint",
                             ServingStores.at(spark, f"{root}/stores"))
     _run(spark, restarted, landing)
     got = sorted(tuple(r) for r in restarted.report_rows().collect())
     assert got == sorted(tuple(r) for r in _expected(spark, rows).collect())
-    assert len(restarted.batch_seconds) == 1
+    assert [batch for batch, _ in restarted.batch_seconds] == [1, 2]
 
 
 def test_file_replay_equals_batch(spark):

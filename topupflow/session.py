@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -68,13 +67,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run's output."""
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    make_folder(spark, path)
     return path
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder on the file system that Spark resolves ``path`` to."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def run_concurrently(steps) -> list:
     """Run independent driver-side steps at once and return their results.
 

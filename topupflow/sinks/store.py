@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 COMMITS = "_commits"
 
 
-class _Files:
-    """Thin access to the Hadoop file system of a path, for commit markers."""
+class HadoopFiles:
+    """Thin access to the Hadoop file system that holds a folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
@@ -97,7 +97,7 @@ class KeyedStore:
         self.path = path.rstrip("/")
         self.key_columns = list(key_columns)
         self.schema = schema
-        self._files = _Files(spark, self.path)
+        self._files = HadoopFiles(spark, self.path)
         # Versions this object wrote in this run, version -> folder; only
         # these may ever be removed by ``forget_before``.
         self._made: dict[int, str] = {}
