@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,12 +28,20 @@ ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 LONG_HEX = re.compile(r"[0-9a-f]{32,}")
 SENSITIVE_WORDS = ("key", "secret", "token", "passw", "credential", "auth", "bearer", "private", "pwd")
-SENSITIVE = re.compile("(?:" + "|".join(SENSITIVE_WORDS) + r")[^\n]{0,40}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{12,})",
-                       re.IGNORECASE | re.ASCII)
+SENSITIVE = re.compile("|".join(SENSITIVE_WORDS), re.IGNORECASE | re.ASCII)
+# A string starts after anything that cannot be part of it, such as the = of NAME=value,
+# or after a line break written as \n; = belongs to it only as padding at its end.
+STRING = re.compile(r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nrt])|(?<=\\[nrt]))"
+                    r"[A-Za-z0-9+/_-]{12,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+# How far after a sensitive word a string may start.
+REACH = 40
+# What stands between the lines of a wrapped key or the parts of a signed token.
+CONTINUED = re.compile(r"[ \t\r]*\n[ \t]*|(?:\\r)?\\n|\.")
 SURROUNDING = 400
 # Share of a candidate's bytes that compression must fail to save.
 LEAST_NOVELTY = 0.85
 MAX_IDENTIFIERS = 4000
+WHOLE_NAME = "(?<![A-Za-z0-9_+])[A-Za-z_]{4,40}(?![A-Za-z0-9_+])"
 
 
 def known_spans(text: str, lowered: str) -> list[tuple[int, int, int]]:
@@ -47,15 +56,24 @@ def known_spans(text: str, lowered: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str, lowered: str) -> list[dict]:
-    """Strings of letters and digits in sensitive places, with the text around them."""
+    """Strings of letters and digits in sensitive places, with the text around them.
+
+    Every string that starts within reach of a sensitive word counts, also on a
+    later line, and so do the further lines or parts of a string that counts.
+    """
     if not any(word in lowered for word in SENSITIVE_WORDS):
         return []
-    found = []
-    for m in SENSITIVE.finditer(text):
-        start, end = m.span(1)
-        if any(c.isdigit() for c in m[1]) and any(c.isalpha() for c in m[1]):
+    places = [m.end() for m in SENSITIVE.finditer(text)]
+    found, last_end = [], None
+    for m in STRING.finditer(text, places[0]) if places else ():
+        start, end = m.span()
+        if not (any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])):
+            continue
+        near = start - places[bisect_right(places, start) - 1] <= REACH
+        if near or last_end is not None and CONTINUED.fullmatch(text, last_end, start):
             around = text[max(0, start - SURROUNDING): start] + " " + text[end: end + SURROUNDING]
-            found.append({"start": start, "value": m[1], "around": around.replace(m[1], " ")})
+            found.append({"start": start, "value": m[0], "around": around.replace(m[0], " ")})
+            last_end = end
     return found
 
 
@@ -84,11 +102,12 @@ def scan(documents: DataFrame) -> DataFrame:
 def common_identifiers(scanned: DataFrame) -> bytes:
     """The words and names most common around candidates, the commonest last.
 
-    Names with digits are left out: a secret that was copied into many
-    documents must not become part of the dictionary.
+    Names with digits are left out whole: a secret that was copied into many
+    documents, or a wrapped one that surrounds each of its lines, must not
+    become part of the dictionary.
     """
     words = scanned.select(F.explode("candidates.around").alias("around")).select(
-        F.explode(F.regexp_extract_all("around", F.lit("([A-Za-z_]{4,40})"), F.lit(1))).alias("word"))
+        F.explode(F.regexp_extract_all("around", F.lit(WHOLE_NAME), F.lit(0))).alias("word"))
     top = words.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(MAX_IDENTIFIERS)
     return " ".join(row[0] for row in reversed(top.collect())).encode()
 
