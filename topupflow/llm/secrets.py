@@ -11,9 +11,11 @@ variable name or a word shrinks; a secret costs nearly all of its bytes.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import zstandard
@@ -40,6 +42,7 @@ CONTINUED = re.compile(r"[ \t\r]*\n[ \t]*|(?:\\r)?\\n|\.")
 SURROUNDING = 400
 # Share of a candidate's bytes that compression must fail to save.
 LEAST_NOVELTY = 0.85
+LONGEST_PIECE = 63
 MAX_IDENTIFIERS = 4000
 WHOLE_NAME = "(?<![A-Za-z0-9_+])[A-Za-z_]{4,40}(?![A-Za-z0-9_+])"
 
@@ -113,12 +116,20 @@ def common_identifiers(scanned: DataFrame) -> bytes:
 
 
 def novelty(value: str, around: str, identifiers: bytes) -> float:
-    """Bytes that ``value`` adds to the compressed text, as a share of its length."""
+    """Bytes that ``value`` adds to the compressed text, as a share of its length.
+
+    Long values are compressed in pieces. From 64 bytes on, zstandard also saves
+    bits on letters that merely come from a small alphabet, as in a hexadecimal
+    key, although nothing predicts them.
+    """
     dictionary = zstandard.ZstdCompressionDict(identifiers + b" " + around.encode("utf-8", "replace"),
                                                dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_content_size=False)
     data = value.encode()
-    return (len(compressor.compress(data)) - len(compressor.compress(b""))) / len(data)
+    n_pieces = math.ceil(len(data) / LONGEST_PIECE)
+    cuts = [len(data) * k // n_pieces for k in range(n_pieces + 1)]
+    added = sum(len(compressor.compress(data[a:b])) for a, b in pairwise(cuts))
+    return (added - n_pieces * len(compressor.compress(b""))) / len(data)
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
