@@ -6,6 +6,10 @@ once: the words of every combination of levels are scaled to one dimension's
 targets after the other, again and again, until all hold. No cell can give more
 words than it has. The ratio of a cell's weight to its words is the chance with
 which each of its documents is sampled.
+
+Sources are many and change with the corpus, so those that a mix does not name
+get targets by a rule: in proportion to the square root of their words. A source
+that fills a third of the corpus is cut back, whichever it is.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +35,8 @@ TOPIC_MARKS = {
 class Mix:
     """Target shares per dimension; ``*`` stands for all levels not named.
 
+    Languages and topics that are not named count as one level. Each source is
+    a level, and those not named get their own parts of the share of ``*``.
     ``kept_share`` is how much of all words the sample should have.
     """
 
@@ -38,11 +45,8 @@ class Mix:
     topic: dict[str, float]
     kept_share: float
 
-    def dimensions(self) -> tuple[dict[str, float], ...]:
-        return self.source, self.lang, self.topic
-
 
-BALANCED = Mix(source={"src0": 0.15, OTHER: 0.85},
+BALANCED = Mix(source={OTHER: 1.0},
                lang={"en": 0.55, "fr": 0.16, "de": 0.16, "es": 0.12, OTHER: 0.01},
                topic={"legal": 0.03, "table": 0.07, OTHER: 0.90}, kept_share=0.7)
 
@@ -87,37 +91,73 @@ def rake(words: np.ndarray, targets: list[np.ndarray], total: float, rounds: int
     return weights
 
 
-def _cell(mix: Mix) -> Column:
-    """The indexes of a document's levels as text, such as ``0/3/1``."""
-    def level(value: Column, shares: dict[str, float]) -> Column:
-        names = [*shares]
-        found = F.lit(names.index(OTHER) if OTHER in names else len(names))
-        for number, name in enumerate(names):
-            found = F.when(value == name, number).otherwise(found) if name != OTHER else found
-        return found.cast("string")
+def deal_by_root(words: np.ndarray, total: float) -> np.ndarray:
+    """``total`` words dealt out by the square root of each source's words.
 
-    columns = F.col("source"), F.col("lang"), topic()
-    return F.concat_ws("/", *(level(c, s) for c, s in zip(columns, mix.dimensions(), strict=True)))
+    A source that has fewer gives all, and the others make up for it.
+    """
+    dealt, roots = np.zeros(len(words)), np.sqrt(words)
+    order = np.argsort(words)
+    # Roots of this source and all larger ones.
+    remaining = np.cumsum(roots[order][::-1])[::-1]
+    for k, rest in zip(order, remaining, strict=True):
+        if words[k] > 0:
+            dealt[k] = min(words[k], total * roots[k] / rest)
+            total -= dealt[k]
+    return dealt
+
+
+def source_targets(names: list[str | None], words: np.ndarray, mix: Mix) -> np.ndarray:
+    """The target share of each source, given the words it has."""
+    total = mix.kept_share * words.sum()
+    named = np.array([name in mix.source and name != OTHER for name in names], bool)
+    shares = np.array([mix.source[name] if known else 0.0 for name, known in zip(names, named, strict=True)])
+    shares[~named] = deal_by_root(words[~named], mix.source.get(OTHER, 0.0) * total) / max(total, 1e-12)
+    return shares
+
+
+def _level(value: Column, shares: dict[str, float]) -> Column:
+    """The index of a level in its list of targets; that of ``*``, or one more, if it is not named."""
+    names = [*shares]
+    found = F.lit(names.index(OTHER) if OTHER in names else len(names))
+    for number, name in enumerate(names):
+        found = F.when(value == name, number).otherwise(found) if name != OTHER else found
+    return found
 
 
-def sampling_chance(documents: DataFrame, mix: Mix) -> Column:
-    """The calibrated chance of each document, as an expression on its columns.
+def sampling_chances(documents: DataFrame, mix: Mix) -> DataFrame:
+    """The calibrated chance of each cell: of_source, lang_level, topic_level, chance.
 
-    Only word totals of the cells reach the driver; the mix names all levels,
-    so there are few, whatever the number of sources. A level that is not named
-    in a list without ``*`` has a target of nothing.
+    Only word totals of the cells reach the driver, a few per source. A level
+    that is not named in a list without ``*`` has a target of nothing.
     """
-    totals = documents.groupBy(_cell(mix).alias("cell")).agg(F.sum(word_count()).alias("words")).collect()
-    shape = tuple(len(s) + (OTHER not in s) for s in mix.dimensions())
-    words = np.zeros(shape)
-    for cell, count in totals:
-        words[tuple(map(int, cell.split("/")))] = count
-    targets = [np.array([*s.values()] + [0.0] * (OTHER not in s)) for s in mix.dimensions()]
+    cell = ["of_source", "lang_level", "topic_level"]
+    totals = documents.select(
+        F.col("source").alias("of_source"), _level(F.col("lang"), mix.lang).alias("lang_level"),
+        _level(topic(), mix.topic).alias("topic_level"), word_count().alias("words"),
+    ).groupBy(cell).agg(F.sum("words").alias("words")).toArrow().sort_by([(c, "ascending") for c in cell])
+    sources = totals["of_source"].combine_chunks().dictionary_encode(null_encoding="encode")
+    at = sources.indices.to_numpy(), totals["lang_level"].to_numpy(), totals["topic_level"].to_numpy()
+    words = np.zeros((len(sources.dictionary), *(len(s) + (OTHER not in s) for s in (mix.lang, mix.topic))))
+    words[at] = totals["words"].to_numpy()
+    targets = [source_targets(sources.dictionary.to_pylist(), words.sum(axis=(1, 2)), mix)] + [
+        np.array([*s.values()] + [0.0] * (OTHER not in s)) for s in (mix.lang, mix.topic)]
     weights = rake(words, targets, mix.kept_share * words.sum())
     # Documents without words weigh nothing; their cell decides, and is kept if it has no words at all.
-    chances = np.divide(weights, words, out=np.ones(shape), where=words > 0)
-    pairs = [F.lit(x) for cell in np.ndindex(shape) for x in ("/".join(map(str, cell)), float(chances[cell]))]
-    return F.element_at(F.create_map(*pairs), _cell(mix))
+    chances = np.divide(weights, words, out=np.ones(words.shape), where=words > 0)
+    return documents.sparkSession.createDataFrame(totals.select(cell).append_column("chance", pa.array(chances[at])))
+
+
+def _with_chance(documents: DataFrame, mix: Mix) -> DataFrame:
+    """Each document as the struct ``row``, with its ``chance`` and whether it is ``sampled``."""
+    chances = F.broadcast(sampling_chances(documents, mix))
+    cells = documents.select(
+        F.struct("*").alias("row"), F.col("source").alias("source"), _level(F.col("lang"), mix.lang).alias("lang"),
+        _level(topic(), mix.topic).alias("topic"), _drawn().alias("drawn"))
+    same = (cells["source"].eqNullSafe(chances["of_source"]) & (cells["lang"] == chances["lang_level"])
+            & (cells["topic"] == chances["topic_level"]))
+    return cells.join(chances, same, "left").select(
+        "row", "chance", (F.col("drawn") < F.col("chance")).alias("sampled"))
 
 
 def _drawn() -> Column:
@@ -127,14 +167,15 @@ def _drawn() -> Column:
 
 def sample_mix(documents: DataFrame, mix: Mix) -> DataFrame:
     """The sampled documents with all their columns."""
-    return documents.where(_drawn() < sampling_chance(documents, mix))
+    return _with_chance(documents, mix).where("sampled").select("row.*")
 
 
 def mixing_plan(documents: DataFrame, mix: Mix) -> DataFrame:
     """Per document: source, lang, topic, words, its chance, and whether it is sampled."""
-    chance = sampling_chance(documents, mix)
-    return documents.select("doc_id", "source", "lang", topic().alias("topic"), word_count().alias("n_words"),
-                            chance.alias("chance"), (_drawn() < chance).alias("sampled"))
+    described = documents.select("doc_id", "source", "lang", "text", topic().alias("topic"),
+                                 word_count().alias("n_words"))
+    return _with_chance(described, mix).select(
+        *(f"row.{c}" for c in ("doc_id", "source", "lang", "topic", "n_words")), "chance", "sampled")
 
 
 def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
