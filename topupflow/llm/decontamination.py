@@ -25,17 +25,22 @@ MASKS = ("110110101101", "101101110011", "111001011011")
 SPAN = len(MASKS[0])
 WINDOW = 16
 AGREEMENT_PERCENT = 80
-# Items of fewer words than a mask are looked up whole; below five words,
-# agreement says nothing about a leak.
+# Items that fill no whole stretch have few places for a long mask. Of these, one
+# always fits into 8 to 14 words beside as many changed words as are tolerated.
+SHORT_MASKS = ("111011", "1101011", "1110011")
+SHORTEST_SPACED = 8
+# Still shorter items are looked up whole; below five words, agreement says
+# nothing about a leak.
 SHORTEST_ITEM = 5
 CONTEXT = 2 * WINDOW + SPAN
 FILTER_BITS = 23
 
 
-def _masks(lengths: list[int]) -> list[np.ndarray]:
-    """The places each mask looks at; short items have a full mask of their own length."""
-    return [np.flatnonzero(np.frombuffer(m.encode(), np.uint8) == ord("1")) for m in MASKS] + [
-        np.arange(n) for n in lengths]
+def _masks() -> list[tuple[np.ndarray, range]]:
+    """The places each mask looks at, and the lengths of the items that it is for."""
+    spaced = [(m, range(SPAN, 2**31)) for m in MASKS] + [(m, range(SHORTEST_SPACED, WINDOW)) for m in SHORT_MASKS]
+    return [(np.flatnonzero(np.frombuffer(m.encode(), np.uint8) == ord("1")), lengths) for m, lengths in spaced] + [
+        (np.arange(n), range(n, n + 1)) for n in range(SHORTEST_ITEM, SHORTEST_SPACED)]
 
 
 def spaced_seeds(words: np.ndarray, first: np.ndarray, mask: np.ndarray, number: int
@@ -61,25 +66,27 @@ def _contexts(words: np.ndarray, first: np.ndarray, texts: np.ndarray, at: np.nd
                                     pa.array(around.ravel().view(np.int64)))
 
 
-def _seeds_of(table: DataFrame, id_column: str, lengths: list[int], marks: np.ndarray | None) -> DataFrame:
+def _seeds_of(table: DataFrame, id_column: str, item_lengths: set[int] | None = None,
+              marks: np.ndarray | None = None) -> DataFrame:
     """Seeds of all texts with position, text length in words and surrounding words.
 
-    ``marks`` are the places of the other side's seeds in a bit array; seeds
-    that miss it have no partner and are left out.
+    For documents, ``item_lengths`` says which masks are needed, and ``marks``
+    are the places of the items' seeds in a bit array; seeds that miss it have
+    no partner and are left out.
     """
     def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        masks = _masks(lengths)
+        masks = [(number, mask, lengths) for number, (mask, lengths) in enumerate(_masks())
+                 if item_lengths is None or any(n in lengths for n in item_lengths)]
         for batch in batches:
             for block in text_blocks(batch):
                 begin, end, first = block.words(LETTERS)
                 words = mix(block.range_hash(begin, end))
                 sizes = np.diff(first)
-                for number, mask in enumerate(masks):
+                for number, mask, lengths in masks:
                     seeds, at = spaced_seeds(words, first, mask, number)
                     texts = np.searchsorted(first, at, "right") - 1
                     if marks is None:
-                        # An item shorter than the masks is only looked up whole.
-                        used = (number < len(MASKS)) | (sizes[texts] == len(mask))
+                        used = (sizes[texts] >= lengths.start) & (sizes[texts] < lengths.stop)
                     else:
                         used = np.ones(len(seeds), bool)
                         for shift in (0, 20, 40):
@@ -123,11 +130,11 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns doc_id, item_id, matched_words (the most agreeing words in one
     stretch), and first_word and last_word, the part of the document that holds
     all stretches. Case and punctuation do not count. Texts that are null or
-    empty, and items of fewer than five words, match nothing; repeated rows
-    give one pair.
+    empty, and items of fewer than five words, match nothing; items of five to
+    seven words must occur unchanged. Repeated rows give one pair.
     """
-    lengths = list(range(SHORTEST_ITEM, SPAN))
-    items = staged(_seeds_of(benchmark, "item_id", lengths, None), "benchmark-seeds")
+    items = staged(_seeds_of(benchmark, "item_id"), "benchmark-seeds")
+    lengths = {row[0] for row in items.select(F.least("n_words", F.lit(WINDOW))).distinct().collect()}
     hits = _seeds_of(documents, "doc_id", lengths, _filter_marks(items))
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
