@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from topupflow.session import new_work_dir
 from topupflow.sinks.serving import ServingStores
-from topupflow.sources.kafka import starting_offsets_option
-from topupflow.sources.ledger import resume_offsets
+from topupflow.sources.kafka import starting_offsets_option, stored_offsets
 from topupflow.streaming.live import LiveReports, data_as_of, wall_clock_as_of
 from tests.test_golden import dimension, envelope
 
@@ -42,41 +41,29 @@ def test_heartbeat_rows_are_not_counted_and_replays_change_nothing(spark):
         F.lit(None).cast("bigint").alias("offset"), "arrival_ts")
     job.process_batch(batch.unionByName(beat), 0)
     job.process_batch(batch.unionByName(beat), 0)
-    overview = {r["key"]: r["value"] for r in job.stores.overview.read().collect()}
-    assert overview == {"充值订单量": "2", "充值金额": "200", "充值成功数": "1"}
+    panes = job.panes.read().agg(F.sum("order_count"), F.sum("recharge_count")).first()
+    assert tuple(panes) == (2, 1)
     assert sorted(tuple(r) for r in job.consumed_ranges().select("batch_id", "range_lo",
                                                                  "range_hi").collect()) == [(0, 0, 3)]
 
 
-def test_totals_survive_many_idle_batches(spark):
-    job = _job(spark, keep_versions=2)
-    batch = envelope(spark, [(T0, _order()), (T0, _order())])
-    job.process_batch(batch, 0)
-    for batch_id in range(1, 6):
-        job.process_batch(batch.limit(0), batch_id)
-    job.process_batch(batch.limit(1).withColumn("offset", F.lit(50).cast("bigint")), 6)
-    assert {r["key"]: r["value"] for r in job.stores.overview.read().collect()}["充值订单量"] == "3"
-
-
 def test_ledger_is_read_back_and_names_every_partition(spark):
     job = _job(spark)
     job.process_batch(envelope(spark, [(T0, _order()), (T0, _order())]), 0)
-    topic, partition, following = resume_offsets(job.ledger.read_all(), "t").first()
-    assert following == 2
-    stored = spark.createDataFrame([(topic, partition, following)], "topic string, partition int, next_offset long")
-    option = json.loads(starting_offsets_option(stored, [partition, partition + 1], topic))
-    assert option == {topic: {str(partition): 2, str(partition + 1): -2}}
+    starts = stored_offsets(job.ledger.read_all(), "t")
+    assert starts == {0: 2}
+    assert json.loads(starting_offsets_option(starts, [0, 1], "t")) == {"t": {"0": 2, "1": -2}}
 
 
 def test_a_changed_province_name_holds_after_restart(spark):
     job = _job(spark)
     restarted = LiveReports(spark, dimension(spark, ["100 New"]), job.checkpoint, job.stores)
     restarted.process_batch(envelope(spark, [(T0, _order())]), 0)
-    assert [r["province"] for r in restarted.final_totals().collect()] == ["New"]
+    assert [r["province"] for r in restarted.panes.read().collect()] == ["New"]
 
 
 def test_an_unfinished_commit_is_ignored_and_written_again(spark):
-    store = _job(spark).totals
+    store = _job(spark).running.totals
     row = spark.createDataFrame([("s", "p", "01", 1, 1)], store.schema)
     store.write(row, 1)
     store._files._fs.create(store._files.path("_commits", f"{2:020d}"), False).close()
@@ -96,8 +83,6 @@ def test_old_versions_written_in_this_run_are_removed(spark):
         rows = [(T0, _order()), (T0, _recharge())]
         batch = envelope(spark, rows).withColumn("offset", F.col("offset") + F.lit(10 * batch_id))
         job.process_batch(batch, batch_id)
-    assert job.totals.versions() == [3, 4] and job.offsets.versions() == [3, 4]
-    assert job.stores.top.versions() == [3, 4]
-    overview = {r["key"]: r["value"] for r in job.stores.overview.read().collect()}
-    assert overview["充值订单量"] == "4"
+    assert job.panes.versions() == [3, 4] and job.stores.failed.versions() == [3, 4]
+    assert job.panes.read().agg(F.sum("order_count")).first()[0] == 4
     assert len(job.ledger.versions()) == 4

@@ -15,6 +15,7 @@ from topupflow.sinks.store import HadoopFiles
 from topupflow.sources.kafka import KAFKA_ENVELOPE_SCHEMA, read_landed_stream
 from topupflow.streaming.files import FileReplayReports, read_log_file_stream
 from topupflow.streaming.live import LiveReports
+from topupflow.streaming.overdue import OverdueOrders
 from tests.test_golden import dimension
 
 T0 = dt.datetime(2024, 2, 1, 1, 0, tzinfo=dt.timezone.utc)
@@ -64,10 +65,7 @@ def _expected(spark, rows):
 
 
 def _run(spark, job, landing):
-    query = job.start(read_landed_stream(spark, landing, max_files_per_trigger=1),
-                      available_now=True, landed=True)
-    query.awaitTermination()
-    assert query.exception() is None
+    job.run(read_landed_stream(spark, landing, max_files_per_trigger=1), landed=True)
 
 
 def test_copies_and_reversed_offsets_count_once(spark):
@@ -92,7 +90,8 @@ def test_live_job_equals_batch_and_survives_restart(spark):
                       ServingStores.at(spark, f"{root}/stores"))
     _run(spark, job, landing)
     # As if the job had crashed after writing its stores: the query runs its last batch again.
-    HadoopFiles(spark, f"{root}/checkpoint/source").delete("commits", "1")
+    for query in ("source", "running/source"):
+        HadoopFiles(spark, f"{root}/checkpoint/{query}").delete("commits", "1")
     _stage(spark, landing, rows[40:60] + rows[80:], "c")
     restarted = LiveReports(spark, dimension(spark, LINES), f"{root}/checkpoint",
                             ServingStores.at(spark, f"{root}/stores"))
@@ -132,22 +131,61 @@ def test_file_replay_equals_batch(spark):
 
 
 def test_heartbeat_keeps_ticking_and_windows_drain(spark):
-    from topupflow.streaming.live import wall_clock_as_of, with_heartbeat
+    from topupflow.streaming.live import wall_clock_as_of
     root = new_work_dir(spark, "beat-test")
     landing = f"{root}/landing"
     _stage(spark, landing, _rows(0, 40), "a")
     job = LiveReports(spark, dimension(spark, LINES), f"{root}/checkpoint",
                       ServingStores.at(spark, f"{root}/stores"), as_of_policy=wall_clock_as_of)
-    query = job.start(with_heartbeat(spark, read_landed_stream(spark, landing)),
-                      trigger_seconds=1)
+    queries = job.start(read_landed_stream(spark, landing), trigger_seconds=1, heartbeat=True)
     deadline = time.time() + 60
     while len(job.batch_seconds) < 3 and time.time() < deadline:
         time.sleep(1)
-    query.stop()
-    assert query.exception() is None
+    for query in queries:
+        query.stop()
+        assert query.exception() is None
     assert len(job.batch_seconds) >= 3
     # The records are from long ago, so by the wall clock both windows are empty,
     # while the running totals keep every record.
     assert job.stores.failed.read().count() == 0
     assert job.stores.last_minute.read().count() == 0
     assert job.stores.overview.read().count() > 0
+
+
+def test_a_ledger_start_counts_only_its_topic(spark):
+    root = new_work_dir(spark, "topics")
+    rows = _rows(0, 60)
+    later = [(k, v, "other", p, o, t + dt.timedelta(hours=3), n) for k, v, _, p, o, t, n in rows]
+    _stage(spark, f"{root}/landing", rows + later, "a")
+    job = LiveReports(spark, dimension(spark, LINES), f"{root}/checkpoint", ServingStores.at(spark, f"{root}/stores"),
+                      starts={0: 20}, topic="t")
+    _run(spark, job, f"{root}/landing")
+    counted = [r for r in rows if r[3] == 1 or r[4] >= 20]
+    expected = {tuple(r) for r in _expected(spark, counted).collect() if r["report"] in ("overview", "top", "hourly")}
+    # The other topic's records only move the clock, beyond the last hour of this one.
+    assert set(map(tuple, job.report_rows().collect())) == expected
+    assert {r["topic"] for r in job.consumed_ranges().collect()} == {"t"}
+
+
+def test_late_recharges_withdraw_alerts_in_any_order_and_after_a_restart(spark):
+    def record(offset, minute, order_id, recharge=False):
+        # Made-up orders and recharges for the test.
+        fields = {"serviceName": "sendRechargeReq", "retMsg": "成功"} if recharge else \
+            {"serviceName": "payNotifyReq", "bussinessRst": "0000", "chargefee": "100", "provinceCode": "100"}
+        value = json.dumps(fields | ({"orderId": order_id} if order_id is not None else {}), ensure_ascii=False)
+        return (None, value.encode(), "t", 0, offset, T0 + dt.timedelta(minutes=minute), 0)
+
+    rows = [record(0, 0, "a"), record(1, 0, "b"), record(2, 0, "c"), record(3, 60, "b", True), record(4, 61, "c", True),
+            record(5, 0, ""), record(6, 0, None), record(7, 0, "", True), record(8, 90, "d"), record(9, 125, "e", True),
+            record(10, 66, "e"), record(11, 5, "e")]
+    for parts in ((rows[:6], rows[6:]), (rows[6:] + rows[:1], rows[:6])):
+        root = new_work_dir(spark, "overdue-test")
+        job = OverdueOrders(spark, dimension(spark, LINES), f"{root}/checkpoint")
+        for name, part in zip("ab", parts):
+            _stage(spark, f"{root}/landing", part, name)
+            job = OverdueOrders(spark, dimension(spark, LINES), f"{root}/checkpoint")
+            job.start(read_landed_stream(spark, f"{root}/landing"), available_now=True).awaitTermination()
+        as_of = windows.to_micros(T0 + dt.timedelta(minutes=130))
+        alerts = job.write_alerts(as_of)
+        assert sorted((r["offset"], r["order_id"]) for r in alerts.collect()) == \
+            [(0, "a"), (2, "c"), (5, ""), (6, ""), (11, "e")]

@@ -46,6 +46,25 @@ DOTTED_TIME_FORMAT = "yyyyMMddHHmmss.SSSXXX"
 PANE_MICROS = PANE_SECONDS * 1_000_000
 
 
+# A number right after a colon outside strings, written so that the JSON reader would
+# rewrite it: with a fraction or an exponent, or -0. The first pattern finds texts that
+# may hold one, the second the place. All repeats are possessive, so matching takes time
+# in proportion to the text and no stack.
+MAY_REWRITE_PATTERN = r":\s*+(?:-0|-?[0-9]++[.eE])"
+REWRITTEN_NUMBER_PATTERN = (
+    r'\G((?:[^":]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|:(?!\s*+-?[0-9]))*+:\s*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}])")
+
+
+def with_literal_numbers(text: Column) -> Column:
+    """The JSON text with its numbers in quotes where parsing would rewrite them.
+
+    ``12.50``, ``1e3`` and ``-0`` then come back as they were written.
+    """
+    return F.when(text.rlike(MAY_REWRITE_PATTERN),
+                  F.regexp_replace(text, REWRITTEN_NUMBER_PATTERN, '$1"$2"')).otherwise(text)
+
+
 def parse_schema(fields: Sequence[str]) -> T.StructType:
     """All requested fields as nullable strings, plus the corrupt flag column."""
     return T.StructType(
@@ -57,12 +76,12 @@ def parse_json_object(text: Column, fields: Sequence[str]) -> Column:
     """Struct of the named top-level fields of a JSON object text.
 
     Names match exactly (case-sensitive) and a repeated key keeps its last
-    value. Strings come back unchanged, numbers and booleans as their text,
+    value. Strings come back unchanged, numbers and booleans as they are written,
     nested values as JSON text, JSON null as NULL. The struct is NULL for
     empty or blank text and has ``_corrupt_record`` set when the text is not
     one strict JSON object.
     """
-    return F.from_json(text, parse_schema(fields), STRICT_JSON_OPTIONS)
+    return F.from_json(with_literal_numbers(text), parse_schema(fields), STRICT_JSON_OPTIONS)
 
 
 def json_is_bad(text: Column, parsed: Column) -> Column:

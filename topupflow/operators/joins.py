@@ -1,46 +1,23 @@
-"""Joins with small lookup tables, broadcast only behind a checked size."""
+"""The lookup of province names."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topupflow.functions.fields import UNKNOWN_PROVINCE
 
-# Largest lookup table shipped to every task; larger ones take a shuffle join,
-# where adaptive execution splits skewed keys.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                known_rows: int | None = None) -> DataFrame:
-    """Join ``df`` with ``lookup`` on ``keys``, broadcasting it when proven small.
-
-    The lookup's row count is measured (or passed in by a caller that has
-    already measured it) and the broadcast hint is given only when it is at
-    most ``max_broadcast_rows``; otherwise Spark plans a shuffle join.
-    """
-    rows = lookup.count() if known_rows is None else known_rows
-    side = F.broadcast(lookup) if rows <= max_broadcast_rows else lookup
-    return df.join(side, list(keys), how)
-
 
-def enrich_province(df: DataFrame, dimension: DataFrame, code_column: str = "province_code",
-                    known_rows: int | None = None) -> DataFrame:
+def enrich_province(df: DataFrame, dimension: DataFrame, code_column: str = "province_code") -> DataFrame:
     """Add ``province``: the dimension's name for the exact code, else the shared label.
 
     A left join, so no row is lost; codes the dimension lacks (and NULL
     codes) all get the unknown-province label and then group and rank like
-    any other province.
+    any other province. Spark broadcasts the dimension if its files are below the
+    session's broadcast threshold, as a province file is.
     """
     names = dimension.select(F.col("province_code").alias("_dim_code"),
                              F.col("province").alias("_dim_name"))
-    rows = names.count() if known_rows is None else known_rows
-    side = F.broadcast(names) if rows <= MAX_BROADCAST_ROWS else names
-    joined = df.join(side, F.col(code_column) == F.col("_dim_code"), "left")
-    return (joined
+    return (df.join(names, F.col(code_column) == F.col("_dim_code"), "left")
             .withColumn("province", F.coalesce(F.col("_dim_name"), F.lit(UNKNOWN_PROVINCE)))
             .drop("_dim_code", "_dim_name"))

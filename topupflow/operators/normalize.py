@@ -11,6 +11,7 @@ from topupflow.functions.expressions import (
     fee_fen, fee_is_valid, request_hour, time_is_invalid, time_millis,
 )
 from topupflow.functions.fields import BAD_FEE, BAD_JSON, BAD_TIME, EVENT_FIELDS
+from topupflow.operators.copies import once_per_record
 from topupflow.operators.joins import enrich_province
 from topupflow.operators.parse import FILE_IDENTITY, KAFKA_IDENTITY, parse_payloads
 from topupflow.sources.kafka import distinct_records
@@ -65,11 +66,13 @@ def unenriched_events(records: DataFrame, identity: Sequence[str] = KAFKA_IDENTI
     """Events before the province lookup, one per record.
 
     Only the eight fields the events need are parsed (and the order id when
-    ``columns`` asks for ``order_id``). For Kafka records the copies of a
-    record collapse after this narrow projection; with ``columns`` the
-    projection keeps just the record's identity and those columns, so the
-    shuffle that removes copies carries only what a report reads.
+    ``columns`` asks for ``order_id``). With ``columns`` the projection keeps
+    just the record's identity and those columns, and copies of a Kafka record
+    collapse after it, so the shuffle carries only what a report reads. Whole
+    events are wide, so without ``columns`` copies go first, by their keys.
     """
+    if dedupe and columns is None:
+        records, dedupe = once_per_record(records), False
     with_order = columns is not None and "order_id" in columns
     fields = EVENT_FIELDS + ("orderId",) if with_order else EVENT_FIELDS
     events = parse_payloads(records, fields, identity).select(
@@ -85,7 +88,6 @@ def unenriched_events(records: DataFrame, identity: Sequence[str] = KAFKA_IDENTI
 
 
 def normalize_events(records: DataFrame, dimension: DataFrame, dedupe: bool = True,
-                     dimension_rows: int | None = None,
                      columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Typed, province-enriched events, one per Kafka record.
 
@@ -98,7 +100,7 @@ def normalize_events(records: DataFrame, dimension: DataFrame, dedupe: bool = Tr
     events = unenriched_events(records, KAFKA_IDENTITY, dedupe,
                                None if tuple(columns) == EVENT_COLUMNS else columns)
     if "province" in columns:
-        events = enrich_province(events, dimension, known_rows=dimension_rows)
+        events = enrich_province(events, dimension)
     return events.select(*columns)
 
 
@@ -110,11 +112,10 @@ def request_summary(lines: DataFrame) -> DataFrame:
                          "province_code", "gateway_id", "duration_ms", "reject_reason")
 
 
-def file_events(lines: DataFrame, dimension: DataFrame,
-                dimension_rows: int | None = None) -> DataFrame:
+def file_events(lines: DataFrame, dimension: DataFrame) -> DataFrame:
     """Events built from archived log lines, as from Kafka records."""
     events = unenriched_events(lines, FILE_IDENTITY, dedupe=False)
-    return enrich_province(events, dimension, known_rows=dimension_rows)
+    return enrich_province(events, dimension)
 
 
 def reject_quarantine(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from topupflow.functions.expressions import json_is_bad, parse_json_object
 from topupflow.functions.fields import LOG_FIELDS
-from topupflow.sources.kafka import distinct_records
+from topupflow.operators.copies import once_per_record
 
 KAFKA_IDENTITY = ("topic", "partition", "offset", "arrival_ts")
 FILE_IDENTITY = ("file_name", "line_no")
@@ -60,7 +60,7 @@ def parse_logs(records: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFr
     """One row per Kafka record with its 26 log fields and the ``bad_json`` flag.
 
     ``records`` are envelope rows with ``arrival_ts`` (see
-    ``sources.kafka.as_source_rows``). Copies of a record collapse to one row;
-    the shuffle for that happens after parsing, on the narrow parsed rows.
+    ``sources.kafka.as_source_rows``). Copies of a record collapse to one row
+    before they are parsed.
     """
-    return distinct_records(parse_payloads(records, fields))
+    return parse_payloads(once_per_record(records), fields)

@@ -57,16 +57,10 @@ class TopupData:
     def dimension(self) -> DataFrame:
         return province_dimension(self.table(tables.PROVINCE_LINES))
 
-    @cached_property
-    def dimension_rows(self) -> int:
-        """Measured size of the dimension; it decides whether it is broadcast."""
-        return self.dimension.count()
-
     def events(self, since_micros: int | None = None, until_micros: int | None = None,
                columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
         """Normalized events, one per Kafka record, with the chosen columns."""
-        return normalize_events(self.records(since_micros, until_micros), self.dimension,
-                                dimension_rows=self.dimension_rows, columns=columns)
+        return normalize_events(self.records(since_micros, until_micros), self.dimension, columns=columns)
 
     def plain_events(self, columns: tuple[str, ...] | None = None) -> DataFrame:
         """Events without the province name, for jobs that do not group by it."""
@@ -89,7 +83,7 @@ class TopupData:
 
     def line_events(self) -> DataFrame:
         """Events built from archived log lines."""
-        return file_events(self.lines(), self.dimension, dimension_rows=self.dimension_rows)
+        return file_events(self.lines(), self.dimension)
 
 
 # DuckDB SQL over the same tables, stating independently of Spark what the

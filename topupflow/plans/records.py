@@ -45,7 +45,7 @@ def enrich_province(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = _parsed_fields(spark, data_dir, ("provinceCode",))
     coded = parsed.select("topic", "partition", "offset",
                           F.coalesce(F.col("provinceCode"), F.lit("")).alias("province_code"))
-    return joins.enrich_province(coded, data.dimension, known_rows=data.dimension_rows).select(
+    return joins.enrich_province(coded, data.dimension).select(
         "topic", "partition", "offset", "province_code", "province")
 
 

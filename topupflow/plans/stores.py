@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topupflow.operators import reports, windows
-from topupflow.operators.normalize import TOTALS_COLUMNS, WINDOW_COLUMNS
+from topupflow.operators.normalize import OVERVIEW_COLUMNS, TOTALS_COLUMNS, WINDOW_COLUMNS
 from topupflow.plans.data import EVENTS_CTES_SQL, TopupData
 from topupflow.session import new_work_dir, run_concurrently
 from topupflow.sinks import serving
@@ -31,7 +31,7 @@ def publish_overview(spark: SparkSession, data_dir: str, stores_root: str | None
     data = TopupData(spark, data_dir)
     store = _seeded_store(spark, data, tables.OVERVIEW_STORE, ["key"], serving.OVERVIEW_SCHEMA,
                           stores_root)
-    overview = reports.business_overview(data.events(columns=TOTALS_COLUMNS))
+    overview = reports.business_overview(data.plain_events(OVERVIEW_COLUMNS))
     store.merge(serving.overview_updates(overview), prune=False)
     return store.read()
 

@@ -131,17 +131,19 @@ class KeyedStore:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def write(self, rows: DataFrame, version: int, note: str | None = None) -> bool:
+    def write(self, rows: DataFrame, version: int, note: str | None = None, single_file: bool = True) -> bool:
         """Write ``rows`` as ``version`` unless that version is committed already.
 
+        Stores are small and take one file; turn ``single_file`` off for tables
+        that grow with the input.
         ``note`` is a short text kept in the commit marker with the version
         (read back with ``note``), for a scalar that belongs to it.
         """
         if self.is_committed(version):
             return False
         folder = f"v{version:020d}-{uuid.uuid4().hex[:8]}"
-        (rows.select(*[f.name for f in self.schema.fields])
-         .coalesce(1)
+        rows = rows.select(*[f.name for f in self.schema.fields])
+        ((rows.coalesce(1) if single_file else rows)
          .write.mode("error").parquet(f"{self.path}/{folder}"))
         marker = folder if note is None else f"{folder}\n{note}"
         committed = self._files.write_text(marker, COMMITS, f"{version:020d}")

@@ -8,15 +8,15 @@ consumer here counts it once.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topupflow.functions.fields import DEFAULT_TOPIC, RECORD_KEY_COLUMNS
+from topupflow.operators.copies import once_per_record
 from topupflow.sources.ledger import resume_offsets
-from topupflow.operators.joins import lookup_join
 
 # The record envelope Spark's Kafka source produces; declared, never inferred.
 KAFKA_ENVELOPE_SCHEMA = T.StructType([
@@ -29,8 +29,6 @@ KAFKA_ENVELOPE_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
-SOURCE_COLUMNS = ("key", "value", "topic", "partition", "offset", "arrival_ts")
-
 
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); copies of a record collapse.
@@ -62,29 +60,39 @@ def kafka_log_source(records: DataFrame, ledger: DataFrame | None,
     for other partitions of the topic, all records (earliest). Payloads are
     returned as they are, NULL and malformed ones included.
     """
-    rows = as_source_rows(records.where(F.col("topic") == F.lit(topic)))
-    if ledger is not None:
-        # One row per Kafka partition of the topic, so the lookup is small.
-        starts = resume_offsets(ledger, topic).select(
-            "partition", F.col("next_offset").alias("_start"))
-        rows = (lookup_join(rows, starts, ["partition"], how="left")
-                .where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
-                .select(*SOURCE_COLUMNS))
-    return distinct_records(rows)
-
-
-def starting_offsets_option(next_offsets: DataFrame, partitions: Iterable[int],
+    starts = {} if ledger is None else stored_offsets(ledger, topic)
+    return once_per_record(as_source_rows(records.where(still_to_read(starts, topic))))
+
+
+def stored_offsets(ledger: DataFrame, topic: str = DEFAULT_TOPIC) -> dict[int, int]:
+    """Next offset per partition of the topic, read from the ledger to the driver.
+
+    There is one entry per Kafka partition, which bounds it.
+    """
+    return {int(r["partition"]): int(r["next_offset"]) for r in resume_offsets(ledger, topic).collect()}
+
+
+def still_to_read(starts: Mapping[int, int], topic: str = DEFAULT_TOPIC) -> Column:
+    """Whether a record of the topic lies at or after its partition's start.
+
+    Partitions without a start are read from the earliest offset. Plain
+    comparisons, so that they reach the scan and whole row groups are skipped.
+    """
+    known = ", ".join(str(p) for p in starts)
+    after = [f"`partition` = {p} and `offset` >= {o}" for p, o in starts.items()]
+    wanted = F.expr(" or ".join([f"`partition` not in ({known})", *after])) if starts else F.lit(True)
+    return (F.col("topic") == F.lit(topic)) & wanted
+
+
+def starting_offsets_option(starts: Mapping[int, int], partitions: Iterable[int],
                             topic: str = DEFAULT_TOPIC) -> str:
-    """``startingOffsets`` JSON for the Kafka source, from ``resume_offsets`` rows.
+    """``startingOffsets`` JSON for the Kafka source, from ``stored_offsets``.
 
     The source wants an entry for every partition of the topic, so
     ``partitions`` lists them all; those without a stored offset start at the
-    earliest (-2). The rows are one per partition, which bounds what reaches
-    the driver.
+    earliest (-2).
     """
-    stored = {int(r["partition"]): int(r["next_offset"])
-              for r in next_offsets.where(F.col("topic") == topic).collect()}
-    return json.dumps({topic: {str(p): stored.get(p, -2) for p in sorted(partitions)}})
+    return json.dumps({topic: {str(p): starts.get(p, -2) for p in sorted(partitions)}})
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str,

@@ -1,10 +1,6 @@
 """Replaying archived log files as a stream of new files.
 
-Lines carry no arrival time, so only the running reports exist here. The
-running totals are a Structured Streaming aggregation in complete mode: its
-state is one row per (service, province, hour), whatever the input size,
-and lives in the query checkpoint. Each batch rolls the totals up into the
-overview, top-provinces and hourly stores.
+Lines carry no arrival time, so only the reports of running totals exist here.
 """
 
 from __future__ import annotations
@@ -13,12 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topupflow.operators import reports
 from topupflow.operators.joins import enrich_province
 from topupflow.operators.normalize import unenriched_events
 from topupflow.sinks import serving
-from topupflow.sinks.store import KeyedStore
-from topupflow.streaming.live import TOTALS_SCHEMA
+from topupflow.streaming.totals import RunningReports
 
 
 def read_log_file_stream(spark: SparkSession, folder: str,
@@ -37,47 +31,15 @@ def read_log_file_stream(spark: SparkSession, folder: str,
             .select(F.col("_metadata.file_path").alias("file_name"), "value"))
 
 
-class FileReplayReports:
+class FileReplayReports(RunningReports):
     """Overview, top-provinces and hourly stores kept from archived log lines."""
 
     def __init__(self, spark: SparkSession, dimension: DataFrame, checkpoint: str,
                  stores: serving.ServingStores):
-        self.spark = spark
-        self.checkpoint = checkpoint.rstrip("/")
-        self.stores = stores
+        super().__init__(spark, checkpoint, stores)
         self.dimension = dimension
-        self.dimension_rows = dimension.count()
-        self.totals = KeyedStore(spark, f"{self.checkpoint}/totals",
-                                 ["service_name", "province", "hour"], TOTALS_SCHEMA)
 
-    def running_totals(self, lines: DataFrame) -> DataFrame:
-        """Streaming (service, province, hour) totals over a stream of lines."""
-        events = enrich_province(unenriched_events(lines, ("file_name",), dedupe=False),
-                                 self.dimension, known_rows=self.dimension_rows)
-        return reports.business_totals_by_province_hour(events)
-
-    def process_batch(self, totals: DataFrame, batch_id: int) -> None:
-        """Write the complete totals and roll them up into the three stores."""
-        version = batch_id + 1
-        self.totals.write(totals, version)
-        current = self.totals.read(version)
-        self.stores.publish(
-            version, overview=reports.overview_from_totals(current),
-            top=reports.top_success_from_counts(reports.province_counts_from_totals(current)),
-            hourly=reports.hourly_from_totals(current))
-
-    def start(self, lines: DataFrame, available_now: bool = False,
-              trigger_seconds: int | None = 6) -> StreamingQuery:
-        writer = (self.running_totals(lines).writeStream
-                  .outputMode("complete")
-                  .foreachBatch(self.process_batch)
-                  .option("checkpointLocation", f"{self.checkpoint}/source"))
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        elif trigger_seconds:
-            writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-        return writer.start()
-
-    def report_rows(self) -> DataFrame:
-        return serving.report_rows(overview_set=self.stores.overview.read(),
-                                   top=self.stores.top.read(), hourly=self.stores.hourly.read())
+    def start(self, lines: DataFrame, trigger_seconds: int | None = 6, available_now: bool = False) -> StreamingQuery:
+        """Start the query over a stream of lines."""
+        events = enrich_province(unenriched_events(lines, ("file_name",), dedupe=False), self.dimension)
+        return super().start(events, trigger_seconds, available_now)
