@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from topupflow.llm.tables import read_table, staged
 from topupflow.llm.textarrays import LETTERS, constants, mix, text_blocks
 
-# Different gaps, so that one changed word rarely blinds all three.
-MASKS = ("110110101101", "101101110011", "111001011011")
-SPAN = len(MASKS[0])
+# Wherever three of 16 words were changed, one of these masks fits beside them.
+MASKS = ("1111011001", "10110001111", "111000010111", "1011101011")
+SPAN = max(map(len, MASKS))
 WINDOW = 16
 AGREEMENT_PERCENT = 80
 # Items that fill no whole stretch have few places for a long mask. Of these, one
-# always fits into 8 to 14 words beside as many changed words as are tolerated.
+# always fits into 8 to 15 words beside as many changed words as are tolerated.
 SHORT_MASKS = ("111011", "1101011", "1110011")
 SHORTEST_SPACED = 8
 # Still shorter items are looked up whole; below five words, agreement says
@@ -38,7 +38,7 @@ FILTER_BITS = 23
 
 def _masks() -> list[tuple[np.ndarray, range]]:
     """The places each mask looks at, and the lengths of the items that it is for."""
-    spaced = [(m, range(SPAN, 2**31)) for m in MASKS] + [(m, range(SHORTEST_SPACED, WINDOW)) for m in SHORT_MASKS]
+    spaced = [(m, range(WINDOW, 2**31)) for m in MASKS] + [(m, range(SHORTEST_SPACED, WINDOW)) for m in SHORT_MASKS]
     return [(np.flatnonzero(np.frombuffer(m.encode(), np.uint8) == ord("1")), lengths) for m, lengths in spaced] + [
         (np.arange(n), range(n, n + 1)) for n in range(SHORTEST_ITEM, SHORTEST_SPACED)]
 
