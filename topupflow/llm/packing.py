@@ -25,8 +25,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PADDING = 50_256
-# Longer texts are encoded part by part; the parts' ids decode to the same text.
-ENCODED_CHARS = 1 << 20
+# Longer texts are encoded part by part; the parts' ids decode to the same text. The
+# tokenizer's stack overflows at about a million blanks in a row.
+ENCODED_CHARS = 1 << 18
 
 
 def load_encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -91,6 +92,12 @@ def pack_best_fit(sizes: np.ndarray, length: int) -> list[list[int]]:
     return packed
 
 
+def token_parts(encoding: tiktoken.Encoding, text: str) -> Iterator[np.ndarray]:
+    """The token ids of a text, in parts of bounded length."""
+    for at in range(0, len(text), ENCODED_CHARS):
+        yield np.array(encoding.encode_ordinary(text[at: at + ENCODED_CHARS]), np.uint16)
+
+
 def _packed_batches(pieces: list[tuple], length: int) -> Iterator[pa.RecordBatch]:
     rows = pack_best_fit(np.array([len(p[2]) for p in pieces]), length)
     for at in range(0, len(rows), 256):
@@ -133,9 +140,8 @@ def pack_documents(documents: DataFrame, rank_file: str, length: int = 2048, run
         pieces, held = [], 0
         for batch in batches:
             for doc_id, cell in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                text, before = cell.as_py() or "", 0
-                for at in range(0, len(text), ENCODED_CHARS):
-                    tokens = np.array(encoding.encode_ordinary(text[at: at + ENCODED_CHARS]), np.uint16)
+                before = 0
+                for tokens in token_parts(encoding, cell.as_py() or ""):
                     for start in range(0, len(tokens), length):
                         pieces.append((doc_id, before + start, tokens[start: start + length]))
                     before, held = before + len(tokens), held + len(tokens)
