@@ -34,7 +34,12 @@ SENSITIVE = re.compile("|".join(SENSITIVE_WORDS), re.IGNORECASE | re.ASCII)
 # A string starts after anything that cannot be part of it, such as the = of NAME=value,
 # or after a line break written as \n; = belongs to it only as padding at its end.
 STRING = re.compile(r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nrt])|(?<=\\[nrt]))"
-                    r"[A-Za-z0-9+/_-]{12,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+                    r"[A-Za-z0-9+/_-]{8,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+# Shorter strings than this count only where they are assigned to something.
+FREE_LENGTH = 12
+ASSIGNMENT = re.compile(r"""[=:]\s*["']?\Z""")
+# Words and short numbers with separators, as in a path, a slug or a variable's name.
+WORDS = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})(?:[-_/+]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[-_/+]*")
 # How far after a sensitive word a string may start.
 REACH = 40
 # What stands between the lines of a wrapped key or the parts of a signed token.
@@ -58,8 +63,20 @@ def known_spans(text: str, lowered: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def may_be_random(value: str, assigned: bool) -> bool:
+    """Whether a string mixes letters and digits, or both cases, more than names do."""
+    if WORDS.fullmatch(value):
+        return False
+    lower, upper, digit = (any(map(f, value)) for f in (str.islower, str.isupper, str.isdigit))
+    if len(value) < FREE_LENGTH:
+        return assigned and lower and upper and digit
+    # In names made of words, the case changes about twice in six letters.
+    turns = sum(a.islower() != b.islower() for a, b in pairwise(value))
+    return digit and (lower or upper) or lower and upper and turns >= 0.4 * (len(value) - 1)
+
+
 def candidates(text: str, lowered: str) -> list[dict]:
-    """Strings of letters and digits in sensitive places, with the text around them.
+    """Strings that may be random in sensitive places, with the text around them.
 
     Every string that starts within reach of a sensitive word counts, also on a
     later line, and so do the further lines or parts of a string that counts.
@@ -70,7 +87,7 @@ def candidates(text: str, lowered: str) -> list[dict]:
     found, last_end = [], None
     for m in STRING.finditer(text, places[0]) if places else ():
         start, end = m.span()
-        if not (any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])):
+        if not may_be_random(m[0], ASSIGNMENT.search(text, max(0, start - 3), start) is not None):
             continue
         near = start - places[bisect_right(places, start) - 1] <= REACH
         if near or last_end is not None and CONTINUED.fullmatch(text, last_end, start):
