@@ -13,6 +13,7 @@ from topupflow.operators.audit import consumption_audit
 from topupflow.operators.copies import split_by_keys
 from topupflow.operators.orders import reconcile_orders
 from topupflow.plans import operations
+from topupflow.plans.data import EVENTS_CTES_SQL
 from topupflow.session import new_work_dir
 from topupflow.sinks.events import EventTable
 from tests.compare import diff, normalize, oracle_rows
@@ -24,6 +25,7 @@ CASES = {
     "order_reconciliation": (operations.order_reconciliation, operations.ORDER_RECONCILIATION_SQL),
     "consumption_audit": (operations.consumption_audit, operations.CONSUMPTION_AUDIT_SQL),
     "event_table_load": (operations.event_table_load, operations.EVENT_TABLE_LOAD_SQL),
+    "gateway_outages": (operations.gateway_outages, operations.GATEWAY_OUTAGES_SQL),
 }
 
 
@@ -124,3 +126,46 @@ def test_numbers_keep_their_text(spark):
     texts += ['{"orderId":1.}', '{"orderId":01.5}', '{"retMsg":"' + "\\\\n" * 20_000 + '","orderId":1.50}']
     got = [(r["orderId"], r["sysId"]) for r in parse_logs(envelope(spark, [(T0, t) for t in texts])).orderBy("offset").collect()]
     assert got == [(v.strip('"'),) * 2 for v in values] + [(None, None), (None, None), ("1.50", None)]
+
+
+WAITS_SQL = EVENTS_CTES_SQL + """
+SELECT o.province, (min(epoch_us(r.arrival_ts)) - epoch_us(o.arrival_ts)) // 1000 AS wait_ms
+FROM classified o LEFT JOIN classified r
+  ON r.is_recharge AND r.order_id = o.order_id AND o.order_id <> '' AND r.arrival_ts >= o.arrival_ts
+WHERE o.is_order GROUP BY o.topic, o."partition", o."offset", o.province, o.arrival_ts
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_waiting_times(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    waits = {}
+    for province, wait in oracle_rows(data_dir, WAITS_SQL)[1]:
+        waits.setdefault(province, []).append(wait)
+    rows = {r["province"]: r for r in operations.topup_waiting_times(spark, data_dir).collect()}
+    assert rows.keys() == waits.keys()
+    for province, all_waits in waits.items():
+        row, served = rows[province], [w for w in all_waits if w is not None]
+        assert (row["order_count"], row["served_count"], row["max_wait_ms"]) == (
+            len(all_waits), len(served), max(served, default=None))
+        for q in (50, 90, 99):
+            wait = row[f"p{q}_wait_ms"]
+            assert (wait is None) == (not served)
+            assert not served or wait in served and sum(w <= wait for w in served) >= (q - 1) / 100 * len(served) and \
+                sum(w >= wait for w in served) >= (99 - q) / 100 * len(served)
+
+
+def test_shared_logs_hide_phones_and_addresses(spark):
+    from topupflow.operators.parse import parse_logs
+    from topupflow.operators.privacy import with_tokens
+    # Made-up phone numbers and addresses.
+    phone, longer = "13800000001", "138000000011"
+    fields = [dict(phoneno=phone, payPhoneNo="", clientIp="10.0.0.1", retMsg=f"to {phone}, not {longer}"),
+              dict(phoneno="x", payPhoneNo=phone, clientIp=phone, retMsg="成功"), dict(retMsg="")]
+    parsed = parse_logs(envelope(spark, [(T0, json.dumps(f)) for f in fields]))
+    first, second, third = with_tokens(parsed, "made-up secret").orderBy("offset").collect()
+    assert first["phoneno"] == second["payPhoneNo"] != phone and second["clientIp"] != first["phoneno"]
+    assert first["payPhoneNo"] not in ("", None) and third["phoneno"] is None and third["clientIp"] is None
+    assert first["retMsg"] == f"to {first['phoneno']}, not {longer}"
+    assert second["retMsg"] == "成功" and third["retMsg"] == "" and first["topic"] == "t"
+    assert with_tokens(parsed, "another").orderBy("offset").first()["phoneno"] != first["phoneno"]

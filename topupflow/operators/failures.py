@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topupflow.functions.expressions import is_order, is_recharge
@@ -39,3 +39,32 @@ def failure_reasons(tried: DataFrame) -> DataFrame:
     return (reasons.where(F.col("reason").isNotNull()).join(totals, by)
             .select(*by, "reason", "failed_count", "failed_amount_fen",
                     (F.col("failed_count") / F.col("attempt_count")).alias("failed_share")))
+
+
+def gateway_outages(tried: DataFrame, min_failures: int = 3) -> DataFrame:
+    """Spells in which a gateway only failed, at least ``min_failures`` times in a row.
+
+    All failures between two successes have equally many successes before them, and
+    that number names their spell. Successes are counted hour by hour, each hour
+    starting from the sum of all earlier ones, so a busy gateway is many tasks' work.
+    """
+    order = ("arrival_ts", "topic", "partition", "offset")
+    hourly = tried.select(*order, "gateway_id", "fee_fen", F.col("reason").isNotNull().alias("failed"),
+                          F.date_trunc("hour", "arrival_ts").alias("hour"))
+    earlier = Window.partitionBy("gateway_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (hourly.groupBy("gateway_id", "hour").agg(F.count_if(~F.col("failed")).alias("successes"))
+             .select("gateway_id", "hour", F.coalesce(F.sum("successes").over(earlier), F.lit(0)).alias("before")))
+    so_far = Window.partitionBy("gateway_id", "hour").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    spells = hourly.join(hours, ["gateway_id", "hour"]).withColumn(
+        "spell", F.col("before") + F.coalesce(F.count_if(~F.col("failed")).over(so_far), F.lit(0)))
+    failed = F.col("failed")
+    return (spells.groupBy("gateway_id", "spell")
+            .agg(F.min(F.when(failed, F.struct(*order))).alias("first"),
+                 F.max(F.when(failed, F.col("arrival_ts"))).alias("last_failure_at"),
+                 F.max(F.when(~failed, F.col("arrival_ts"))).alias("recovered_at"),
+                 F.count_if(failed).alias("failed_count"),
+                 F.sum(F.when(failed, F.col("fee_fen"))).alias("failed_amount_fen"))
+            .where(F.col("failed_count") >= min_failures)
+            .select("first.topic", "first.partition", "first.offset", "gateway_id",
+                    F.col("first.arrival_ts").alias("started_at"), "last_failure_at", "recovered_at",
+                    "failed_count", "failed_amount_fen"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from topupflow.operators import audit, failures, orders
+from topupflow.operators import audit, failures, orders, parse, privacy
+from topupflow.operators.normalize import WINDOW_COLUMNS
 from topupflow.plans.data import EVENTS_CTES_SQL, TopupData
 from topupflow.session import new_work_dir
 from topupflow.sinks.events import EventTable
@@ -54,6 +57,28 @@ def event_table_load(spark: SparkSession, data_dir: str, table_dir: str | None =
     return table.hours()
 
 
+def gateway_outages(spark: SparkSession, data_dir: str, min_failures: int = 3) -> DataFrame:
+    """Spells in which a payment gateway did nothing but fail."""
+    return failures.gateway_outages(failures.attempts(TopupData(spark, data_dir).records()), min_failures)
+
+
+def topup_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers of each province wait between paying and their top-up."""
+    return orders.waiting_times(TopupData(spark, data_dir).events(columns=("order_id", *WINDOW_COLUMNS)))
+
+
+def shareable_log(spark: SparkSession, data_dir: str, secret: str | None = None, target_dir: str | None = None) -> DataFrame:
+    """Write a copy of the parsed log without phone numbers and client addresses.
+
+    Without a ``secret`` a new one is drawn and forgotten, so that nobody can link
+    this copy's tokens with another's.
+    """
+    target = f"{(target_dir or new_work_dir(spark, 'shareable')).rstrip('/')}/log"
+    parsed = parse.parse_logs(TopupData(spark, data_dir).records())
+    privacy.with_tokens(parsed, secret or secrets.token_hex(32)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 ORDER_RECONCILIATION_SQL = EVENTS_CTES_SQL + """,
 sent AS (
     SELECT coalesce(c.order_id, '') AS order_id, c.is_order, r.value, count(*) AS times, any_value(c.fee_fen) AS fee
@@ -99,3 +124,22 @@ SELECT (arrival_ts + INTERVAL 8 HOUR)::DATE AS arrival_date, hour(arrival_ts + I
        coalesce(sum(fee_fen) FILTER (reject_reason IS NULL), 0)::BIGINT AS fee_fen
 FROM events GROUP BY ALL
 """
+
+GATEWAY_OUTAGES_SQL = EVENTS_CTES_SQL + """,
+tried AS (
+    SELECT *, NOT (is_order OR is_recharge) AS failed,
+           count(*) FILTER (is_order OR is_recharge) OVER (
+               PARTITION BY gateway_id ORDER BY arrival_ts, topic, "partition", "offset"
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS spell
+    FROM classified WHERE reject_reason IS NULL AND service_name IN ('payNotifyReq', 'sendRechargeReq')
+),
+spells AS (
+    SELECT gateway_id, min((arrival_ts, topic, "partition", "offset")) FILTER (failed) AS f,
+           max(arrival_ts) FILTER (failed) AS last_failure_at, max(arrival_ts) FILTER (NOT failed) AS recovered_at,
+           count(*) FILTER (failed) AS failed_count, (sum(fee_fen) FILTER (failed))::BIGINT AS failed_amount_fen
+    FROM tried GROUP BY gateway_id, spell HAVING failed_count >= 3
+)
+SELECT f[2] AS topic, f[3] AS "partition", f[4] AS "offset", gateway_id, f[1] AS started_at,
+       last_failure_at, recovered_at, failed_count, failed_amount_fen
+FROM spells
+"""
