@@ -25,6 +25,7 @@ CASES = {
     "order_reconciliation": (operations.order_reconciliation, operations.ORDER_RECONCILIATION_SQL),
     "consumption_audit": (operations.consumption_audit, operations.CONSUMPTION_AUDIT_SQL),
     "event_table_load": (operations.event_table_load, operations.EVENT_TABLE_LOAD_SQL),
+    "failure_hotspots": (operations.failure_hotspots, operations.FAILURE_HOTSPOTS_SQL),
     "gateway_outages": (operations.gateway_outages, operations.GATEWAY_OUTAGES_SQL),
 }
 

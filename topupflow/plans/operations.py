@@ -62,6 +62,11 @@ def gateway_outages(spark: SparkSession, data_dir: str, min_failures: int = 3) -
     return failures.gateway_outages(failures.attempts(TopupData(spark, data_dir).records()), min_failures)
 
 
+def failure_hotspots(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The gateways, provinces, channels and servers where failures pile up, alone or in pairs."""
+    return failures.failure_hotspots(failures.attempts(TopupData(spark, data_dir).records(), failures.PLACES), n)
+
+
 def topup_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long customers of each province wait between paying and their top-up."""
     return orders.waiting_times(TopupData(spark, data_dir).events(columns=("order_id", *WINDOW_COLUMNS)))
@@ -143,3 +148,34 @@ SELECT f[2] AS topic, f[3] AS "partition", f[4] AS "offset", gateway_id, f[1] AS
        last_failure_at, recovered_at, failed_count, failed_amount_fen
 FROM spells
 """
+
+FAILURE_HOTSPOTS_SQL = EVENTS_CTES_SQL + """,
+places AS (
+    SELECT topic, "partition", "offset", map_from_entries(list((key, v ->> '$'))) AS m
+    FROM entries WHERE key IN ('channelCode', 'gateway_id', 'provinceCode', 'serverIp', 'srcChannel', 'sysId')
+    GROUP BY ALL
+),
+names AS (
+    SELECT unnest(['channelCode', 'gateway_id', 'provinceCode', 'serverIp', 'srcChannel', 'sysId']) AS name
+),
+pairs AS (
+    SELECT a.name AS field_1, b.name AS field_2 FROM names a JOIN names b ON a.name < b.name
+    UNION ALL SELECT name, '' FROM names
+),
+tried AS (
+    SELECT service_name, NOT (is_order OR is_recharge) AS failed, m
+    FROM classified LEFT JOIN places USING (topic, "partition", "offset")
+    WHERE reject_reason IS NULL AND service_name IN ('payNotifyReq', 'sendRechargeReq')
+),
+usual AS (SELECT service_name, count_if(failed) / count(*)::DOUBLE AS share FROM tried GROUP BY ALL),
+slices AS (
+    SELECT service_name, field_1, coalesce(m[field_1], '') AS value_1, field_2, coalesce(m[field_2], '') AS value_2,
+           count(*) AS attempt_count, count_if(failed)::BIGINT AS failed_count
+    FROM tried, pairs GROUP BY ALL
+)
+SELECT service_name, field_1, value_1, field_2, value_2, attempt_count, failed_count,
+       failed_count - attempt_count * share AS excess_count
+FROM slices JOIN usual USING (service_name) WHERE excess_count > 0
+QUALIFY row_number() OVER (PARTITION BY service_name
+                           ORDER BY excess_count DESC, field_1, value_1, field_2, value_2) <= 10
+"""
