@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupflow.functions.fields import EVENT_FIELDS, RECORD_KEY_COLUMNS, TIME_OFFSET
+from topupflow.functions.fields import EVENT_FIELDS, RECORD_KEY_COLUMNS
 from topupflow.operators.copies import once_per_record, split_by_keys
 from topupflow.operators.joins import enrich_province
 from topupflow.operators.normalize import EVENT_COLUMNS, event_fields
@@ -18,6 +18,7 @@ from topupflow.operators.parse import KAFKA_IDENTITY, parse_payloads
 from topupflow.sinks.store import HadoopFiles
 
 HOUR = ("arrival_date", "arrival_hour")
+LOCAL_HOURS = 8
 
 
 class EventTable:
@@ -38,8 +39,10 @@ class EventTable:
         ``records`` are looked through. One write adds events and rejected
         records together. If it breaks off, running the load again completes it.
         """
-        local = F.from_utc_timestamp(F.to_timestamp_ltz("arrival_ts"), TIME_OFFSET)
-        timed = records.withColumns({"arrival_date": F.to_date(local), "arrival_hour": F.hour(local)})
+        # Hours since the epoch in local time, whatever the session's time zone.
+        hours = F.floor(F.unix_seconds("arrival_ts") / 3600) + LOCAL_HOURS
+        timed = records.withColumns({"arrival_date": F.date_from_unix_date(F.floor(hours / 24).cast("int")),
+                                     "arrival_hour": F.pmod(hours, F.lit(24)).cast("int")})
         fresh = self._not_loaded(once_per_record(timed))
         parsed = parse_payloads(fresh, EVENT_FIELDS, KAFKA_IDENTITY, keep=("value", *HOUR))
         events = parsed.select(*event_fields(KAFKA_IDENTITY), "value", *HOUR)
