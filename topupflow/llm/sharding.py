@@ -4,9 +4,10 @@ Training workers read one shard each, so shards should hold equally many bytes.
 Records are ordered by a key made of the text's checksum, which keeps equal
 texts side by side, and of the document id. A sample of keys, drawn in
 proportion to record size, gives the splitters that cut this order into many
-ranges of about equal size, each small enough for one task. Exact sizes of the
-ranges then say where each shard begins; a range that a shard's border falls
-into is subdivided there, record by record.
+ranges of about equal size. Where many short texts make a range overfull in
+records, it is subdivided by more keys, so that each is small enough for one
+task. Exact sizes of the ranges then say where each shard begins; a range that a
+shard's border falls into is divided there, record by record.
 """
 
 from __future__ import annotations
@@ -45,24 +46,47 @@ def sample_splitters(records: DataFrame, n_ranges: int, total_bytes: int) -> np.
     that a rerun of a lost task draws the same ones. About forty keys per range
     reach the driver, a few bytes each.
     """
-    chance = F.col("size") * (n_ranges * SAMPLES_PER_RANGE / max(1, total_bytes))
-    drawn = F.pmod(F.xxhash64("key", F.lit("splitter")), F.lit(2**30)) / float(2**30)
-    keys = np.sort(records.where(drawn < chance).select("key").toPandas()["key"].to_numpy(np.int64))
+    keys = _sample_keys(records, F.col("size") * (n_ranges * SAMPLES_PER_RANGE / max(1, total_bytes)))
     places = (np.arange(1, n_ranges) * len(keys)) // n_ranges
     return np.unique(keys[places]) if len(keys) else keys
 
 
-def place_records(documents: DataFrame, n_shards: int, records_per_range: int) -> DataFrame:
-    """Each record's shard, and its place in the order of all records."""
-    records = staged(record_sizes(documents), "record-sizes")
-    rows, total = records.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    splitters = sample_splitters(records, max(n_shards, math.ceil(rows / records_per_range)), total)
+def _sample_keys(records: DataFrame, chance: Column) -> np.ndarray:
+    drawn = F.pmod(F.xxhash64("key", F.lit("splitter")), F.lit(2**30)) / float(2**30)
+    return np.sort(records.where(drawn < chance).select("key").toPandas()["key"].to_numpy(np.int64))
+
 
+def with_range(records: DataFrame, splitters: np.ndarray) -> DataFrame:
+    """The records with the number of the ``range`` between splitters that holds their key."""
     @F.pandas_udf("int")
     def range_of(key: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(splitters, key.to_numpy(), "right").astype(np.int32))
 
-    ranged = records.withColumn("range", range_of("key"))
+    return records.withColumn("range", range_of("key"))
+
+
+def subdivide_ranges(records: DataFrame, splitters: np.ndarray, records_per_range: int) -> np.ndarray:
+    """The splitters, and more of them where a range holds over twice ``records_per_range``.
+
+    Records of such ranges are drawn evenly, whatever their size. Only copies of
+    one row, with equal id and text, cannot be parted.
+    """
+    while True:
+        ranged = with_range(records, splitters)
+        overfull = ranged.groupBy("range").count().where(F.col("count") > 2 * records_per_range).select("range")
+        keys = _sample_keys(ranged.join(F.broadcast(overfull), "range"), F.lit(SAMPLES_PER_RANGE / records_per_range))
+        more = np.union1d(splitters, keys[SAMPLES_PER_RANGE // 2::SAMPLES_PER_RANGE])
+        if len(more) == len(splitters):
+            return splitters
+        splitters = more
+
+
+def place_records(documents: DataFrame, n_shards: int, records_per_range: int) -> DataFrame:
+    """Each record's shard, and its place in the order of all records."""
+    records = staged(record_sizes(documents), "record-sizes")
+    rows, total = records.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    splitters = sample_splitters(records, max(n_shards, math.ceil(rows / records_per_range)), total)
+    ranged = with_range(records, subdivide_ranges(records, splitters, records_per_range))
     # One row per range, so this window is small whatever the corpus.
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
