@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 
@@ -68,3 +70,12 @@ def test_repeated_passages(corpus, texts, nothing):
             for r in remove_repeats(corpus).collect()}
     assert rows == expected
     assert remove_repeats(nothing).count() == 0
+
+
+def test_rows_that_share_an_id_lose_their_own_passages(spark):
+    passage, other = "".join(random.Random(2).choices(ascii_lowercase, k=150)), "-" * 30
+    rows = [(1, passage), (2, other + passage), (2, "short"), (2, None), (3, "short"), (None, passage)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"], bytes(r["kept_text"])) for r in found) == [
+        (0, 150, 0, passage.encode()), (1, 150, 0, passage.encode()), (2, 0, 0, b""), (2, 5, 0, b"short"),
+        (2, 180, 150, other.encode()), (3, 5, 0, b"short")]

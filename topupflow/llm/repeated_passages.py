@@ -41,7 +41,9 @@ TRIGGER_BYTES = 32
 # Starts of the strings that hold a given trigger.
 REACH = LENGTH - TRIGGER_BYTES + 1
 SLICE = 9
-PHRASE_SCHEMA = "core long, whole long, doc_id long, run long"
+# A document is known by its id and a hash of its text, as ids may be repeated.
+DOCUMENT = ["doc_id", "text_key"]
+PHRASE_SCHEMA = "core long, whole long, doc_id long, text_key long, run long"
 
 
 class Phrases:
@@ -55,13 +57,15 @@ class Phrases:
                  core: np.ndarray, whole: np.ndarray):
         self.begin, self.count, self.trigger, self.core, self.whole = begin, count, trigger, core, whole
 
-    def batch(self, block: TextBlock, doc_ids: pa.Array) -> pa.RecordBatch:
+    def batch(self, block: TextBlock, documents: pa.RecordBatch) -> pa.RecordBatch:
         """Rows for Spark; a run is packed as start in its text, number of starts, and trigger."""
         texts = np.searchsorted(block.starts, self.begin, "right") - 1
+        of_run = pa.array(texts + block.rows.start)
         runs = ((self.begin - block.starts[texts]) << 14) | (self.count << 7) | (self.trigger - self.begin)
         return pa.RecordBatch.from_arrays(
             [pa.array(self.core.view(np.int64)), pa.array(self.whole.view(np.int64)),
-             doc_ids.take(pa.array(texts)), pa.array(runs)], ["core", "whole", "doc_id", "run"])
+             *(documents.column(c).take(of_run) for c in DOCUMENT), pa.array(runs)],
+            ["core", "whole", *DOCUMENT, "run"])
 
 
 def _whole_hash(block: TextBlock, begin: np.ndarray, count: np.ndarray, trigger: np.ndarray) -> np.ndarray:
@@ -127,16 +131,16 @@ def settle(phrases: DataFrame) -> DataFrame:
     are new to the corpus and drop out.
     """
     same_core = Window.partitionBy("core")
-    earlier = Window.partitionBy("core", "whole").orderBy("doc_id", "run")
+    earlier = Window.partitionBy("core", "whole").orderBy(*DOCUMENT, "run")
     return (phrases.withColumn("open", F.min("whole").over(same_core) != F.max("whole").over(same_core))
             .withColumn("repeated", F.rank().over(earlier) > 1)
-            .where("repeated or open").select("doc_id", "run", "repeated"))
+            .where("repeated or open").select(*DOCUMENT, "run", "repeated"))
 
 
 def _texts_with_runs(documents: DataFrame, runs: DataFrame) -> DataFrame:
     """Whole texts of the documents in ``runs``, each with the list of its runs."""
-    listed = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list("run")).alias("runs"))
-    return likely_listed(documents, runs, "doc_id").join(listed, "doc_id")
+    listed = runs.groupBy(DOCUMENT).agg(F.sort_array(F.collect_list("run")).alias("runs"))
+    return likely_listed(documents, runs, *DOCUMENT).join(listed, DOCUMENT)
 
 
 def _runs_of(batch: pa.RecordBatch, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,8 +157,7 @@ def _refine(documents: DataFrame, settled: DataFrame, cut: Callable[..., Phrases
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, fold_case=False, block_bytes=1 << 18):
-                yield cut(block, *_runs_of(batch, block)).batch(
-                    block, batch.column("doc_id").slice(block.rows.start, len(block)))
+                yield cut(block, *_runs_of(batch, block)).batch(block, batch)
 
     texts = _texts_with_runs(documents, settled.where("not repeated"))
     return staged(settle(texts.mapInArrow(phrases, PHRASE_SCHEMA)), purpose)
@@ -165,12 +168,12 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, fold_case=False):
-                yield parse(block).batch(block, batch.column("doc_id").slice(block.rows.start, len(block)))
+                yield parse(block).batch(block, batch)
 
     parsed = staged(settle(documents.mapInArrow(phrases, PHRASE_SCHEMA)), "phrases")
     sliced = _refine(documents, parsed, slice_suffixes, "slices")
     single = _refine(documents, sliced, single_suffixes, "suffixes")
-    return parsed.union(sliced).union(single).where("repeated").select("doc_id", "run")
+    return parsed.union(sliced).union(single).where("repeated").select(*DOCUMENT, "run")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -178,10 +181,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     Returns doc_id, n_bytes, n_removed, n_spans (unbroken removed stretches),
     kept_sha256, and kept_text, the remaining bytes. The corpus is read in order
-    of doc_id. Null texts count as empty. Rows that repeat a doc_id do not count
-    as earlier than each other; rows without one are left whole.
+    of doc_id. Null texts count as empty. Different texts under one doc_id are read
+    in a fixed order, and rows that repeat both do not count as earlier than each
+    other. Rows without a doc_id are left whole.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    documents = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
+                                 ).withColumn("text_key", F.xxhash64("text"))
     runs = repeated_runs(documents.where("doc_id is not null"))
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +209,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
     text = F.col("text").cast("binary")
-    untouched = without_listed(documents, runs, "doc_id").select(
+    untouched = without_listed(documents, runs, *DOCUMENT).select(
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
         F.lit(0).cast("long").alias("n_spans"), F.sha2(text, 256).alias("kept_sha256"), text.alias("kept_text"))
     return _texts_with_runs(documents, runs).mapInArrow(
