@@ -8,9 +8,11 @@ as Parquet under the shared checkpoint folder and reads it back for the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topupflow.llm import decontamination, mixing, near_dedup, sharding, toxicity
 from topupflow.llm.membership import without_listed
+from topupflow.llm.row_ids import with_row_id
 from topupflow.llm.tables import read_table, staged
 
 
@@ -20,15 +22,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest id."""
-    copies = staged(near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct(), "copies")
-    return without_listed(docs, copies, "doc_id")
+    """One document of each near-duplicate group: that with the smallest id.
+
+    Of rows that repeat both id and text, one stays.
+    """
+    rows = with_row_id(docs, once=True)
+    groups = near_dedup.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "row.text"))
+    copies = staged(groups.where("not kept").select(F.col("doc_id").alias("row_id")), "copies")
+    return without_listed(rows, copies, "row_id").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    overlaps = decontamination.find_overlaps(docs, read_table(spark, data_dir, "benchmark"))
-    return without_listed(docs, staged(overlaps.select("doc_id").distinct(), "leaks"), "doc_id")
+    rows = with_row_id(docs)
+    overlaps = decontamination.find_overlaps(rows.select(F.col("row_id").alias("doc_id"), "row.text"),
+                                             read_table(spark, data_dir, "benchmark"))
+    leaks = staged(overlaps.select(F.col("doc_id").alias("row_id")).distinct(), "leaks")
+    return without_listed(rows, leaks, "row_id").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
