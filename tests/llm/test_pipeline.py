@@ -54,5 +54,17 @@ def test_each_stage_does_its_work(spark, folder):
     assert not gone["sharding"] and {r["shard"] for r in docs.collect()} <= set(range(8))
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    draw = random.Random(3)
+    first, second, third, item = (" ".join(f"w{draw.randrange(500)}" for _ in range(40)) for _ in range(4))
+    rows = [(1, first), (1, first), (2, first), (2, second), (None, third), (None, third), (None, item), (4, item)]
+    folder = _folder(spark, [(i, t, "en", "src0", 0) for i, t in rows], [], [(1, item)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert sorted(r["text"] for r in kept.collect()) == sorted([first, second, third, item])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, folder)
+    assert sorted(r["text"] for r in clean.collect()) == sorted(t for _, t in rows if t != item)
+
+
 def test_an_empty_corpus_stays_empty(spark):
     assert corpus_pipeline.run(spark, _folder(spark, [], [], [])).count() == 0
