@@ -8,8 +8,9 @@ negative side, and training steps back whenever that corrected loss falls
 below zero, which is where a plain estimator starts to overfit.
 
 The features are words and word beginnings, hashed into buckets and weighted
-by how much commoner they are in toxic documents. Training runs in numpy on a
-sample of bounded size; scoring covers every whole text.
+by how much commoner they are in toxic documents than in the whole corpus. The
+fit itself runs in numpy on a sample of bounded size; scoring covers every whole
+text.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,10 +122,37 @@ def training_sample(documents: DataFrame, labels: DataFrame, max_positive: int,
     return documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").drop("doc_id")
 
 
+def feature_counts(documents: DataFrame, among: np.ndarray | None = None) -> pd.DataFrame:
+    """In how many documents each feature ``bucket`` occurs: ``n_docs``, at most a million rows.
+
+    Bucket -1 stands for the number of documents. ``among`` lists the buckets to
+    count, if not all; others only cost time.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, seen = np.zeros(1 << BUCKET_BITS, np.int64), 0
+        wanted = np.full(1 << BUCKET_BITS, among is None)
+        if among is not None:
+            wanted[among[among >= 0]] = True
+        for batch in batches:
+            seen += batch.num_rows
+            for block in text_blocks(batch):
+                buckets, owners, _ = word_features(block)
+                used = wanted[buckets]
+                pairs = np.unique(owners[used] << BUCKET_BITS | buckets[used])
+                np.add.at(counts, pairs & ((1 << BUCKET_BITS) - 1), 1)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(found, -1)), pa.array(np.append(counts[found], seen))], ["bucket", "n_docs"])
+
+    return (documents.select("text").mapInArrow(counted, "bucket long, n_docs long")
+            .groupBy("bucket").agg(F.sum("n_docs").alias("n_docs")).toPandas())
+
+
 def train(documents: DataFrame, labels: DataFrame, max_positive: int = 20_000,
           max_unlabelled: int = 20_000, max_features: int = 20_000) -> ToxicityModel:
     """Train on documents whose label is toxic and a sample of all ``documents``.
 
+    Features are chosen and weighed by their counts over all ``documents``.
     Only labels of 1 are learnt from; the share of ones among the labels is
     the class prior. Without any confirmed document, every text scores low.
     """
@@ -131,40 +160,22 @@ def train(documents: DataFrame, labels: DataFrame, max_positive: int = 20_000,
     prior = min(0.9, max(0.001, float(known or 0)))
     sample = training_sample(documents, labels, max_positive, max_unlabelled)
 
-    def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
-        seen = np.zeros(2, np.int64)
-        for batch in batches:
-            members = [batch.column(c).to_numpy(zero_copy_only=False).astype(bool) for c in ("positive", "unlabelled")]
-            seen += [m.sum() for m in members]
-            for block in text_blocks(batch):
-                buckets, owners, _ = word_features(block)
-                pairs = np.unique(owners << BUCKET_BITS | buckets)
-                buckets = pairs & ((1 << BUCKET_BITS) - 1)
-                for k, member in enumerate(members):
-                    part, times = np.unique(buckets[member[block.rows][pairs >> BUCKET_BITS]], return_counts=True)
-                    counts[k, part] += times.astype(np.int32)
-        found = np.flatnonzero(counts.any(axis=0))
-        # Bucket -1 carries the number of documents.
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(found, -1)), *(pa.array(np.append(counts[k][found], seen[k]).astype(np.int64))
-                                               for k in range(2))], ["bucket", "toxic", "any"])
-
-    counted = (sample.mapInArrow(count_features, "bucket long, toxic long, any long")
-               .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("any").alias("any")))
-    common = counted.where("toxic >= 3")
-    totals = F.broadcast(counted.where("bucket = -1").select(
-        F.col("toxic").alias("n_toxic"), F.col("any").alias("n_any")))
-    lift = (F.log((F.col("toxic") + 0.5) / (F.col("n_toxic") + 1))
-            - F.log((F.col("any") + 0.5) / (F.col("n_any") + 1)))
-    chosen = (common.where("bucket >= 0").join(totals).select("bucket", "toxic", lift.alias("lift"))
-              .where("lift > 1").orderBy(F.desc(F.col("lift") * F.sqrt("toxic")), "bucket")
-              .limit(max_features).toPandas())
+    toxic = feature_counts(sample.where("positive"))
+    toxic = toxic[toxic["n_docs"] >= 3]
+    counts = toxic.merge(feature_counts(documents, toxic["bucket"].to_numpy()), on="bucket", suffixes=("_toxic", ""))
+    # Bucket -1 carries the number of documents.
+    totals = counts[counts["bucket"] == -1]
+    counts = counts[counts["bucket"] >= 0]
+    if counts.empty:
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -3.0)
+    counts["lift"] = (np.log((counts["n_docs_toxic"] + 0.5) / (totals["n_docs_toxic"].item() + 1))
+                      - np.log((counts["n_docs"] + 0.5) / (totals["n_docs"].item() + 1)))
+    counts["use"] = counts["lift"] * np.sqrt(counts["n_docs_toxic"])
+    chosen = (counts[counts["lift"] > 1].sort_values(["use", "bucket"], ascending=[False, True])
+              .head(max_features).sort_values("bucket"))
     if chosen.empty:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -3.0)
-    order = np.argsort(chosen["bucket"].to_numpy())
-    buckets = chosen["bucket"].to_numpy()[order]
-    lifts = chosen["lift"].to_numpy()[order]
+    buckets, lifts = chosen["bucket"].to_numpy(), chosen["lift"].to_numpy()
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = np.full(1 << BUCKET_BITS, -1, np.int32)
