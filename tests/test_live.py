@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topupflow.session import new_work_dir
 from topupflow.sinks.serving import ServingStores
+from topupflow.sinks.store import KeyedStore
 from topupflow.sources.kafka import starting_offsets_option, stored_offsets
 from topupflow.streaming.live import LiveReports, data_as_of, wall_clock_as_of
 from tests.test_golden import dimension, envelope
@@ -71,6 +74,15 @@ def test_an_unfinished_commit_is_ignored_and_written_again(spark):
     assert store.write(row.union(row), 2) and store.read().count() == 2
 
 
+def test_each_partition_of_a_single_file_version_has_its_own_task(spark):
+    store = KeyedStore(spark, new_work_dir(spark, "tasks"), ["key"], T.StructType.fromDDL("key bigint, task bigint"))
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "bigint")
+    store.write(spark.range(0, 8, 1, 4).select(F.col("id").alias("key"), task("id").alias("task")), 1)
+    found = store.read()
+    assert found.count() == 8 and found.select("task").distinct().count() == 4
+    assert len(found.inputFiles()) == 1
+
+
 def test_wall_clock_never_goes_behind_the_data():
     newest = 10**15
     assert wall_clock_as_of(0, newest) >= data_as_of(0, newest)

@@ -135,7 +135,8 @@ class KeyedStore:
         """Write ``rows`` as ``version`` unless that version is committed already.
 
         Stores are small and take one file; turn ``single_file`` off for tables
-        that grow with the input.
+        that grow with the input. The finished rows are gathered for that file,
+        so each partition of ``rows`` is still worked out by a task of its own.
         ``note`` is a short text kept in the commit marker with the version
         (read back with ``note``), for a scalar that belongs to it.
         """
@@ -143,7 +144,9 @@ class KeyedStore:
             return False
         folder = f"v{version:020d}-{uuid.uuid4().hex[:8]}"
         rows = rows.select(*[f.name for f in self.schema.fields])
-        ((rows.coalesce(1) if single_file else rows)
+        # Not coalesce(1): one task would then run the aggregates of all partitions
+        # and hold the memory of each until it ends.
+        ((rows.repartition(1) if single_file else rows)
          .write.mode("error").parquet(f"{self.path}/{folder}"))
         marker = folder if note is None else f"{folder}\n{note}"
         committed = self._files.write_text(marker, COMMITS, f"{version:020d}")
