@@ -16,6 +16,7 @@ from topupflow.sources.kafka import KAFKA_ENVELOPE_SCHEMA, read_landed_stream
 from topupflow.streaming.files import FileReplayReports, read_log_file_stream
 from topupflow.streaming.live import LiveReports
 from topupflow.streaming.overdue import OverdueOrders
+from topupflow.streaming.replay import BLOCK_LINES, files_per_step, stage_lines
 from tests.test_golden import dimension
 
 T0 = dt.datetime(2024, 2, 1, 1, 0, tzinfo=dt.timezone.utc)
@@ -130,6 +131,19 @@ def test_file_replay_equals_batch(spark):
         sorted(tuple(r) for r in expected.collect())
 
 
+def test_a_long_log_file_is_written_by_several_tasks_in_line_order(spark):
+    folder, n = f"{new_work_dir(spark, 'lines-test')}/landing", 40 * BLOCK_LINES
+    lines = spark.range(n).selectExpr("'long.log' AS file_name", f"{n} - id AS line_no", f"string({n} - id) AS value")
+    stage_lines(lines, folder, 1)
+    written = spark.read.option("recursiveFileLookup", "true").text(folder).selectExpr("_metadata.file_name", "value")
+    parts = {}
+    for row in written.collect():
+        parts.setdefault(row["file_name"], []).append(int(row["value"]))
+    assert all(part == sorted(part) for part in parts.values())
+    assert sorted(i for part in parts.values() for i in part) == [*range(1, n + 1)]
+    assert len(parts) == files_per_step(spark) and max(map(len, parts.values())) <= n / 2
+
+
 def test_heartbeat_keeps_ticking_and_windows_drain(spark):
     from topupflow.streaming.live import wall_clock_as_of
     root = new_work_dir(spark, "beat-test")
